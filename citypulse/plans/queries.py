@@ -22,6 +22,7 @@ from citypulse.operators.joins import row_count_at_most
 from citypulse.plans import batch_job, scratch
 from citypulse.plans.tables import CityTables
 from citypulse.sources import readers, writers
+from citypulse.streaming import jobs as streaming
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> CityTables:
@@ -415,3 +416,83 @@ def write_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch_job.written_partitions(
         spark, out, formats, batch_job.output_schemas(batch_job.AS_WRITTEN)
     )
+
+
+# --- streaming -------------------------------------------------------------
+
+
+def _stream_inputs(spark: SparkSession, tables_dir: str):
+    t = _tables(spark, tables_dir)
+    weather = streaming.read_feed(
+        spark, os.path.join(tables_dir, "weather_readings.parquet"), schemas.WEATHER
+    )
+    traffic = streaming.read_feed(
+        spark, os.path.join(tables_dir, "traffic_events.parquet"), schemas.TRAFFIC
+    )
+    return t, weather, traffic
+
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    run = scratch.run_folder(spark, name)
+    return os.path.join(run, "out"), os.path.join(run, "checkpoint")
+
+
+def stream_valid_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both feeds ingested as streams: valid facts appended by date; the folder read back."""
+    t, weather, traffic = _stream_inputs(spark, tables_dir)
+    out, chk = _stream_folders(spark, "stream-valid-facts")
+    streaming.run_available(streaming.stream_valid_facts(weather, traffic, out, chk, t.rules))
+    return spark.read.schema(streaming.VALID_FACT_SCHEMA).parquet(out).select(
+        *streaming.VALID_FACT_COLUMNS
+    )
+
+
+def stream_enrich_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arriving facts enriched with sensor, zone and time features; the output read back."""
+    t, weather, traffic = _stream_inputs(spark, tables_dir)
+    out, chk = _stream_folders(spark, "stream-enrich")
+    streaming.run_available(
+        streaming.stream_enrich_events(
+            weather, traffic, t.sensors_valid, t.zones_valid, out, chk, t.rules
+        )
+    )
+    return spark.read.schema(schemas.struct_of(streaming.STREAM_ENRICHED_COLUMNS)).parquet(out)
+
+
+def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts raised continuously from arriving facts; the output read back."""
+    t, weather, traffic = _stream_inputs(spark, tables_dir)
+    out, chk = _stream_folders(spark, "stream-alerts")
+    streaming.run_available(
+        streaming.stream_alerts(weather, traffic, t.sensors_valid, t.zones_valid, out, chk, t.rules)
+    )
+    return spark.read.schema(schemas.struct_of(streaming.STREAM_ALERT_COLUMNS)).parquet(out)
+
+
+def stream_zone_daily_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-fact daily zone indicators kept current by a stream; the current rows."""
+    t, weather, traffic = _stream_inputs(spark, tables_dir)
+    out, chk = _stream_folders(spark, "stream-daily")
+    streaming.run_available(
+        streaming.stream_zone_daily_aggregates(
+            weather, traffic, t.sensors_valid, t.zones_valid, out, chk, t.rules
+        )
+    )
+    return streaming.read_upserts(spark, out, schemas.DAILY_AGG, ["zone_id", "zone_name", "date"])
+
+
+def stream_zone_alert_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts per zone in 15-minute event-time windows, late rows dropped; current rows."""
+    t, weather, traffic = _stream_inputs(spark, tables_dir)
+    out, chk = _stream_folders(spark, "stream-alert-windows")
+    streaming.run_available(
+        streaming.stream_zone_alert_windows(
+            weather, traffic, t.sensors_valid, t.zones_valid, out, chk, rules=t.rules
+        )
+    )
+    return streaming.read_upserts(
+        spark,
+        out,
+        streaming.ZONE_ALERT_WINDOW_SCHEMA,
+        ["zone_id", "window_start", "window_end", "alert_type"],
+    )
