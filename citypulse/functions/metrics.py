@@ -59,9 +59,18 @@ def weather_alert(
     return F.when(F.coalesce(fires, F.lit(False)), 1).otherwise(0)
 
 
+# Upper-case English weekday names in the order of Spark's dayofweek (1 = Sunday).
+WEEKDAY_NAMES = ("SUNDAY", "MONDAY", "TUESDAY", "WEDNESDAY", "THURSDAY", "FRIDAY", "SATURDAY")
+
+
 def weekday_name(day: Column | str) -> Column:
-    """Upper-case English weekday name (MONDAY ... SUNDAY) of a date; NULL for NULL."""
-    return F.upper(F.date_format(_col(day).cast("date"), "EEEE"))
+    """Upper-case English weekday name (MONDAY ... SUNDAY) of a date; NULL for NULL.
+
+    A lookup by ``dayofweek`` rather than a locale-aware formatter per row.
+    """
+    dow = F.dayofweek(_col(day).cast("date"))
+    names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
+    return F.when(dow.isNotNull(), F.element_at(names, dow))
 
 
 def sensor_metrics(
@@ -83,8 +92,10 @@ def sensor_metrics(
     parts = lenient_stamp_parts(stamp)
     usable = parts["usable"]
     hour = parts["hour"]
-    first_of_month = F.try_to_date(
-        F.concat(F.substring(parts["prefix"], 1, 6), F.lit("01")), "yyyyMMdd"
+    # A usable stamp has year 1-9999 and month 1-12, so the first of its month
+    # always exists; parts are blanked for other stamps so nothing can fail.
+    first_of_month = F.make_date(
+        F.when(usable, parts["year"]), F.when(usable, parts["month"]), F.lit(1)
     )
     day = F.least(
         F.date_add(first_of_month, parts["day"] - 1), F.last_day(first_of_month)

@@ -111,36 +111,56 @@ def join_sensor_day_traffic(sensor_weather: DataFrame, traffic_valid: DataFrame)
     return joined.select(*SENSOR_DAY_TRAFFIC_COLUMNS)
 
 
+def sensor_day_stats(weather_valid: DataFrame, traffic_valid: DataFrame) -> DataFrame:
+    """Per (sensor_id, date) of a valid reading: reading count and measure sums and
+    counts, plus the same-day valid events' count, vehicle sum and speed sum/count.
+
+    Both feeds are reduced per sensor-day before the shuffle (partial aggregates
+    run map-side), so a hot sensor costs one row per day and task.  Readings with
+    a NULL date form their own group and never meet an event.
+    """
+    readings = weather_valid.groupBy("sensor_id", "date").agg(
+        F.count(F.lit(1)).alias("n_w"),
+        F.sum("temperature").alias("s_t"),
+        F.count("temperature").alias("c_t"),
+        F.sum("humidity").alias("s_h"),
+        F.count("humidity").alias("c_h"),
+    )
+    events = (
+        traffic_valid.where(F.col("date").isNotNull())
+        .groupBy("sensor_id", "date")
+        .agg(
+            F.count(F.lit(1)).alias("n_e"),
+            F.sum(F.coalesce(F.col("vehicle_count"), F.lit(0))).alias("s_v"),
+            F.sum("avg_speed").alias("s_s"),
+            F.count("avg_speed").alias("c_s"),
+        )
+    )
+    return readings.join(events, ["sensor_id", "date"], "left")
+
+
 def zone_active_row_counts(
     sensor_zones: DataFrame,
     weather_valid: DataFrame,
     traffic_valid: DataFrame,
     rules: Rules = DEFAULT_RULES,
+    stats: DataFrame | None = None,
 ) -> DataFrame:
     """Per zone_id (NULL a group), the number of same-day-join rows whose sensor is ACTIVE.
 
     Equal to counting ACTIVE rows of :func:`join_sensor_day_traffic` per zone,
     without building those rows: a sensor row yields one row per reading
     multiplied by the number of same-day events (at least 1), or a single row
-    when the sensor has no reading.  Readings and events are first reduced to
-    counts per sensor-day (combined map-side), so a hot sensor costs one row per
-    day after the shuffle.
+    when the sensor has no reading.  Built on :func:`sensor_day_stats` (pass
+    ``stats`` to share one with other consumers in the same plan).
     """
-    readings_per_day = weather_valid.groupBy("sensor_id", "date").agg(
-        F.count(F.lit(1)).alias("n_readings")
-    )
-    events_per_day = (
-        traffic_valid.where(F.col("date").isNotNull())
-        .groupBy("sensor_id", "date")
-        .agg(F.count(F.lit(1)).alias("n_events"))
-    )
+    if stats is None:
+        stats = sensor_day_stats(weather_valid, traffic_valid)
     rows_per_sensor = (
-        readings_per_day.join(events_per_day, ["sensor_id", "date"], "left")
-        .select(
+        stats.select(
             "sensor_id",
             (
-                F.col("n_readings")
-                * F.greatest(F.coalesce(F.col("n_events"), F.lit(0)), F.lit(1))
+                F.col("n_w") * F.greatest(F.coalesce(F.col("n_e"), F.lit(0)), F.lit(1))
             ).alias("rows"),
         )
         .groupBy("sensor_id")
@@ -194,7 +214,8 @@ def active_sensors_approx(
     )
 
 
-def _zones_are_few(sensor_zones: DataFrame, rules: Rules) -> bool:
+def zones_are_few(sensor_zones: DataFrame, rules: Rules = DEFAULT_RULES) -> bool:
+    """Whether one row per zone_id of the zoned sensors is small enough to broadcast."""
     return row_count_at_most(
         sensor_zones.select("zone_id").distinct(), rules.joins.broadcast_max_rows
     )
@@ -225,7 +246,7 @@ def enrich_sensor_data(
     )
     counts = zone_active_row_counts(sensor_zones, weather_valid, traffic_valid, rules)
     out = join_small_on_null_safe_key(
-        with_metrics(rows, rules), counts, "zone_id", _zones_are_few(sensor_zones, rules)
+        with_metrics(rows, rules), counts, "zone_id", zones_are_few(sensor_zones, rules)
     )
     return out.select(*schemas.ENRICHED_COLUMNS)
 
@@ -258,6 +279,6 @@ def enrich_events(
     )
     counts = active_sensors_distinct(sensors_valid, rules)
     out = join_small_on_null_safe_key(
-        with_metrics(joined, rules), counts, "zone_id", _zones_are_few(sensor_zones, rules)
+        with_metrics(joined, rules), counts, "zone_id", zones_are_few(sensor_zones, rules)
     )
     return out.select(*schemas.EVENT_ENRICHED_COLUMNS)

@@ -253,7 +253,14 @@ def latest_alert_per_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _daily_as_written(t: CityTables) -> DataFrame:
-    return rollups.daily_zone_aggregates(_enriched(t))
+    sz = _sensor_zones(t)
+    stats = enrich.sensor_day_stats(t.weather_valid, t.traffic_valid)
+    counts = enrich.zone_active_row_counts(
+        sz, t.weather_valid, t.traffic_valid, t.rules, stats=stats
+    )
+    return rollups.daily_zone_aggregates_from_facts(
+        sz, stats, counts, enrich.zones_are_few(sz, t.rules)
+    )
 
 
 def _daily_exact(t: CityTables) -> DataFrame:
