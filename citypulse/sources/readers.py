@@ -24,6 +24,21 @@ from citypulse import schemas
 from citypulse.functions.stamps import event_date, parse_event_timestamp, parse_installation_date
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` across the cluster when it arrives in fewer
+    input splits than the cluster has cores, else return it unchanged.
+
+    A feed delivered as a few unsplittable files (one row group, one multi-line
+    file) would otherwise run all its per-row work in a handful of tasks.
+    Hashing a record id keeps partitions balanced (no hot sensor) and the
+    layout deterministic on retry.  Filters on the result still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def with_installation_date(sensors: DataFrame) -> DataFrame:
     """Add ``installation_dt``: the date named by ``installation_date``, or NULL."""
     return sensors.withColumn("installation_dt", parse_installation_date("installation_date"))
@@ -67,12 +82,12 @@ def read_sensors_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_weather_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return with_event_time(read_raw_parquet(spark, path, "weather_readings"))
+    return with_event_time(spread(read_raw_parquet(spark, path, "weather_readings"), "reading_id"))
 
 
 def read_traffic_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Traffic events from Parquet with the fixed schema, plus ``event_ts`` and ``date``."""
-    return with_event_time(read_raw_parquet(spark, path, "traffic_events"))
+    return with_event_time(spread(read_raw_parquet(spark, path, "traffic_events"), "event_id"))
 
 
 def read_zones_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -101,7 +116,7 @@ def read_sensors_json(spark: SparkSession, path: str) -> DataFrame:
 
 def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
     """Weather readings from headed CSV, malformed fields read as NULL, rows kept."""
-    return with_event_time(_csv_reader(spark, schemas.WEATHER).csv(path))
+    return with_event_time(spread(_csv_reader(spark, schemas.WEATHER).csv(path), "reading_id"))
 
 
 def read_zones_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -110,7 +125,7 @@ def read_zones_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_traffic_csv(spark: SparkSession, path: str) -> DataFrame:
-    return with_event_time(_csv_reader(spark, schemas.TRAFFIC).csv(path))
+    return with_event_time(spread(_csv_reader(spark, schemas.TRAFFIC).csv(path), "event_id"))
 
 
 def traffic_csv_fallback_path(path: str) -> str:
