@@ -23,7 +23,7 @@ be broadcast and hot sensors split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citypulse import schemas
@@ -199,17 +199,24 @@ def active_sensors_distinct(sensors_valid: DataFrame, rules: Rules = DEFAULT_RUL
     )
 
 
-def active_sensors_approx(
-    sensors_valid: DataFrame, rsd: float = 0.01, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Approximate distinct ACTIVE sensors per zone (HyperLogLog++, ``rsd`` relative error).
+def approx_distinct(col: Column, lg_k: int = 14) -> Column:
+    """Approximate distinct count of the non-NULL values of ``col``.
 
-    One mergeable sketch per zone and map task, so neither a hot zone nor a huge
-    registry needs an exact distinct shuffle.
+    A DataSketches HLL sketch with 2^lg_k buckets (about 0.8% relative error at
+    lg_k 14): small groups are held as exact hash lists, so a count of a few
+    dozen is not off by one, and sketches merge map-side, so a hot group never
+    needs an exact distinct shuffle.
     """
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).cast("long")
+
+
+def active_sensors_approx(
+    sensors_valid: DataFrame, lg_k: int = 14, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Approximate distinct ACTIVE sensors per zone, 0 when the zone has none."""
     return sensors_valid.groupBy("zone_id").agg(
-        F.approx_count_distinct(
-            F.when(F.col("status") == rules.validation.active_status, F.col("sensor_id")), rsd
+        approx_distinct(
+            F.when(F.col("status") == rules.validation.active_status, F.col("sensor_id")), lg_k
         ).alias("active_sensor_count_by_zone")
     )
 

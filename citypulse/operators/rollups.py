@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from citypulse import schemas
 from citypulse.functions.stamps import stamp_hour
+from citypulse.operators.enrich import approx_distinct
 from citypulse.operators.joins import join_small_on_null_safe_key, left_join_keep_all
 
 
@@ -113,7 +114,7 @@ def top_zones_by_daily_vehicles(daily: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def reporting_sensors_approx(enriched_events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def reporting_sensors_approx(enriched_events: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct reporting sensors per zone and day (fact rows with a date)."""
     return (
         enriched_events.where(
@@ -121,7 +122,7 @@ def reporting_sensors_approx(enriched_events: DataFrame, rsd: float = 0.01) -> D
             & F.col("date").isNotNull()
         )
         .groupBy("zone_id", "date")
-        .agg(F.approx_count_distinct("sensor_id", rsd).alias("reporting_sensors"))
+        .agg(approx_distinct(F.col("sensor_id"), lg_k).alias("reporting_sensors"))
     )
 
 
