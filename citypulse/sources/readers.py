@@ -51,9 +51,11 @@ def with_event_time(facts: DataFrame) -> DataFrame:
     )
 
 
-def _csv_reader(spark: SparkSession, schema):
+def _csv_reader(spark: SparkSession, schema, multi_line: bool = False):
     # No inference, header line skipped, binding by position, PERMISSIVE mode.
     # ``enforceSchema`` keeps positional binding even if header names differ.
+    # Quoted fields spanning lines need ``multi_line``, which makes each file
+    # unsplittable (one task per file), so it is off unless asked for.
     return (
         spark.read.schema(schema)
         .option("header", True)
@@ -63,8 +65,7 @@ def _csv_reader(spark: SparkSession, schema):
         # Keep text byte for byte: no trimming of leading or trailing spaces.
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        # Quoted fields may span lines (long free-text names and reports).
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
     )
 
@@ -114,18 +115,20 @@ def read_sensors_json(spark: SparkSession, path: str) -> DataFrame:
     return with_installation_date(raw)
 
 
-def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_weather_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Weather readings from headed CSV, malformed fields read as NULL, rows kept."""
-    return with_event_time(spread(_csv_reader(spark, schemas.WEATHER).csv(path), "reading_id"))
+    raw = _csv_reader(spark, schemas.WEATHER, multi_line).csv(path)
+    return with_event_time(spread(raw, "reading_id"))
 
 
-def read_zones_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_zones_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Zone registry from headed UTF-8 CSV with the fixed schema."""
-    return _csv_reader(spark, schemas.ZONES).csv(path)
+    return _csv_reader(spark, schemas.ZONES, multi_line).csv(path)
 
 
-def read_traffic_csv(spark: SparkSession, path: str) -> DataFrame:
-    return with_event_time(spread(_csv_reader(spark, schemas.TRAFFIC).csv(path), "event_id"))
+def read_traffic_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    raw = _csv_reader(spark, schemas.TRAFFIC, multi_line).csv(path)
+    return with_event_time(spread(raw, "event_id"))
 
 
 def traffic_csv_fallback_path(path: str) -> str:
