@@ -215,3 +215,46 @@ def daily_zone_aggregates_from_facts(
     return join_small_on_null_safe_key(daily, counts, "zone_id", broadcast_counts).select(
         *schemas.DAILY_AGG_COLUMNS
     )
+
+
+def zone_incident_hotspots(
+    enriched_events: DataFrame, incident_types: tuple[str, ...] = ("ACCIDENT", "ROADWORK", "JAM")
+) -> DataFrame:
+    """Incidents per zone, hour of day (0-23) and type over the whole period.
+
+    Event rows with a parsed stamp whose incident_type is exactly one of
+    ``incident_types``; ``incidents`` counts them, ``sensors`` and ``days`` the
+    distinct reporting sensors and dates.  Shows where and when road works,
+    jams and accidents cluster, for patrol and works planning.
+    """
+    return (
+        _event_rows(enriched_events)
+        .where(F.col("event_ts").isNotNull() & F.col("incident_type").isin(*incident_types))
+        .withColumn("hour", stamp_hour("timestamp"))
+        .groupBy("zone_id", "hour", "incident_type")
+        .agg(
+            F.count(F.lit(1)).alias("incidents"),
+            F.count_distinct("sensor_id").cast("long").alias("sensors"),
+            F.count_distinct("date").cast("long").alias("days"),
+        )
+    )
+
+
+def zone_weather_extremes(enriched_events: DataFrame) -> DataFrame:
+    """Per zone and day: coldest and warmest reading, strongest wind, extreme readings.
+
+    Reading rows with a date; ``extreme_readings`` sums the weather_alert flag.
+    For heat-wave, frost and storm monitoring at zone level.
+    """
+    return (
+        _reading_rows(enriched_events)
+        .where(F.col("date").isNotNull())
+        .groupBy("zone_id", "date")
+        .agg(
+            F.min("temperature").alias("min_temp"),
+            F.max("temperature").alias("max_temp"),
+            F.max(F.nanvl("wind_speed", F.lit(None).cast("double"))).alias("max_wind"),
+            F.sum("weather_alert").cast("long").alias("extreme_readings"),
+            F.count(F.lit(1)).alias("readings"),
+        )
+    )

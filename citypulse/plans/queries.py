@@ -503,3 +503,16 @@ def stream_zone_alert_windows(spark: SparkSession, tables_dir: str) -> DataFrame
         streaming.ZONE_ALERT_WINDOW_SCHEMA,
         ["zone_id", "window_start", "window_end", "alert_type"],
     )
+
+
+# --- further reports -------------------------------------------------------
+
+
+def zone_incident_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents per zone, hour of day and type over the whole period."""
+    return rollups.zone_incident_hotspots(_enriched_events(_tables(spark, tables_dir)))
+
+
+def zone_weather_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per zone and day: temperature range, strongest wind and extreme readings."""
+    return rollups.zone_weather_extremes(_enriched_events(_tables(spark, tables_dir)))

@@ -367,10 +367,44 @@ SELECT zone_id,
   count(*) AS sensor_rows
 FROM sv GROUP BY zone_id"""
 
+ZONE_INCIDENT_HOTSPOTS = _EVENTS_WITH + """
+SELECT zone_id, TRY_CAST(substr(timestamp, 9, 2) AS INT) AS hour, incident_type,
+       count(*) AS incidents, count(DISTINCT sensor_id) AS sensors, count(DISTINCT date) AS days
+FROM events
+WHERE event_id IS NOT NULL AND event_ts IS NOT NULL AND incident_type IN ('ACCIDENT', 'ROADWORK', 'JAM')
+GROUP BY ALL"""
+ZONE_WEATHER_EXTREMES = _EVENTS_WITH + """
+SELECT zone_id, date, min(temperature) AS min_temp, max(temperature) AS max_temp,
+       max(CASE WHEN isnan(wind_speed) THEN NULL ELSE wind_speed END) AS max_wind,
+       CAST(sum(weather_alert) AS BIGINT) AS extreme_readings, count(*) AS readings
+FROM events WHERE reading_id IS NOT NULL AND date IS NOT NULL GROUP BY ALL"""
+
 # --- sources ---------------------------------------------------------------
 
 TRAFFIC_WITH_STAMPS = f"WITH {_RAW} SELECT * FROM t_raw"
 
+# --- sinks -----------------------------------------------------------------
+
+
+def partition_counts(source: str, name: str) -> str:
+    """Rows per (date, zone_id) of a dataset, once per written format."""
+    return f"""SELECT '{name}' AS dataset, f.format, date, zone_id, count(*) AS row_count
+FROM ({source}) CROSS JOIN (VALUES ('parquet'), ('json')) f(format)
+GROUP BY ALL"""
+
+
+_ENRICHED_FILLED = ENRICHED_AS_WRITTEN.replace(
+    " SELECT * FROM enriched",
+    " SELECT * REPLACE (coalesce(date, strftime(event_ts, '%Y-%m-%d')) AS date) FROM enriched",
+)
+WRITTEN_PARTITIONS_AS_WRITTEN = " UNION ALL ".join(
+    [
+        partition_counts(_ENRICHED_FILLED, "enriched"),
+        partition_counts(ALERTS_AS_WRITTEN, "alerts"),
+        partition_counts(DAILY_ZONE_AS_WRITTEN, "daily_agg"),
+    ]
+)
+
 # Query name -> the statement that states its result.
 BY_QUERY = {
     "validate_sensors": VALID_SENSORS,
@@ -417,7 +451,10 @@ BY_QUERY = {
     "repeated_fact_ids": REPEATED_FACT_IDS,
     "unparsable_stamps": UNPARSABLE_STAMPS,
     "zone_sensor_inventory": ZONE_SENSOR_INVENTORY,
+    "zone_incident_hotspots": ZONE_INCIDENT_HOTSPOTS,
+    "zone_weather_extremes": ZONE_WEATHER_EXTREMES,
     "read_traffic_parquet": TRAFFIC_WITH_STAMPS,
     "write_parquet": ALERTS_AS_WRITTEN,
     "write_json": ALERTS_AS_WRITTEN,
+    "write_outputs": WRITTEN_PARTITIONS_AS_WRITTEN,
 }
