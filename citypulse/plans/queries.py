@@ -403,25 +403,9 @@ def write_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three as-written datasets in Parquet and JSON; the written partitions."""
-    t = _tables(spark, tables_dir)
     out = scratch.run_folder(spark, "outputs")
-    formats = ("parquet", "json")
-    datasets = batch_job.build_datasets(t, batch_job.AS_WRITTEN)
-    shared = datasets["enriched"].persist()
-    try:
-        batch_job.write_outputs(
-            {
-                "enriched": batch_job.fill_partition_date(shared),
-                "alerts": alert_ops.generate_alerts(shared, t.rules.alerts),
-                "daily_agg": rollups.daily_zone_aggregates(shared),
-            },
-            out,
-            formats,
-        )
-    finally:
-        shared.unpersist()
-    return batch_job.written_partitions(
-        spark, out, formats, batch_job.output_schemas(batch_job.AS_WRITTEN)
+    return batch_job.publish(
+        spark, _tables(spark, tables_dir), batch_job.AS_WRITTEN, out, ("parquet", "json")
     )
 
 

@@ -18,7 +18,6 @@ import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from citypulse import schemas
 from citypulse.functions.stamps import event_date, parse_event_timestamp, parse_installation_date
