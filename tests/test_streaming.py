@@ -89,3 +89,33 @@ def test_stream_daily_aggregates_keep_state_across_restart(spark, odd_dir, feeds
     got = jobs.read_upserts(spark, out, schemas.DAILY_AGG, ["zone_id", "zone_name", "date"])
     want = rollups.daily_zone_aggregates(_facts_only(enrich.enrich_events(*t.validated())))
     assert_rows_match(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_alert_windows_in_one_batch_equal_batch_windows(spark, odd_dir):
+    """Fed as one micro-batch nothing is late yet, so every stamped alert is counted."""
+    t = CityTables.from_parquet_dir(spark, odd_dir)
+    root = tempfile.mkdtemp(prefix="windows-")
+    out, chk = os.path.join(root, "out"), os.path.join(root, "checkpoint")
+    weather = jobs.read_feed(spark, os.path.join(odd_dir, "weather_readings.parquet"), schemas.WEATHER)
+    traffic = jobs.read_feed(spark, os.path.join(odd_dir, "traffic_events.parquet"), schemas.TRAFFIC)
+    jobs.run_available(
+        jobs.stream_zone_alert_windows(weather, traffic, t.sensors_valid, t.zones_valid, out, chk)
+    )
+    got = jobs.read_upserts(
+        spark, out, jobs.ZONE_ALERT_WINDOW_SCHEMA, ["zone_id", "window_start", "window_end", "alert_type"]
+    )
+    stamped = _facts_only(alerts.generate_alerts(enrich.enrich_events(*t.validated()))).where(
+        F.col("event_ts").isNotNull()
+    )
+    want = (
+        stamped.groupBy(F.window("event_ts", "15 minutes").alias("w"), "zone_id", "alert_type")
+        .agg(F.count(F.lit(1)).alias("alerts"))
+        .select(
+            "zone_id",
+            F.col("w.start").alias("window_start"),
+            F.col("w.end").alias("window_end"),
+            "alert_type",
+            "alerts",
+        )
+    )
+    assert_rows_match(rows_of_spark(got), rows_of_spark(want))
