@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in :mod:`citypulse.plans.queries`, in DuckDB's dialect.
+"""SQL statements of what the jobs in :mod:`citypulse.plans.queries` return, in DuckDB's dialect.
 
 Each constant is one self-contained statement over the four feeds registered as
 views ``sensors``, ``weather_readings``, ``traffic_events`` and ``city_zones``.

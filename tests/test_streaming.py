@@ -41,7 +41,7 @@ def _deliver(feeds, part: int) -> None:
     _append_part(t, "event_id", part, tdir)
 
 
-def _run_in_rounds(spark, feeds, start, name):
+def _run_in_deliveries(spark, feeds, start, name):
     """Deliver one part, run; deliver the rest, run again on the same checkpoint."""
     out = os.path.join(feeds["root"], name, "out")
     chk = os.path.join(feeds["root"], name, "checkpoint")
@@ -69,7 +69,7 @@ def test_stream_alerts_equal_batch_after_restart(spark, odd_dir, feeds):
     def start(weather, traffic, out, chk):
         return jobs.stream_alerts(weather, traffic, t.sensors_valid, t.zones_valid, out, chk)
 
-    out = _run_in_rounds(spark, feeds, start, "alerts")
+    out = _run_in_deliveries(spark, feeds, start, "alerts")
     got = spark.read.schema(schemas.struct_of(jobs.STREAM_ALERT_COLUMNS)).parquet(out)
     want = _facts_only(alerts.generate_alerts(enrich.enrich_events(*t.validated()))).select(
         *jobs.STREAM_ALERT_COLUMNS
@@ -85,7 +85,7 @@ def test_stream_daily_aggregates_keep_state_across_restart(spark, odd_dir, feeds
             weather, traffic, t.sensors_valid, t.zones_valid, out, chk
         )
 
-    out = _run_in_rounds(spark, feeds, start, "daily")
+    out = _run_in_deliveries(spark, feeds, start, "daily")
     got = jobs.read_upserts(spark, out, schemas.DAILY_AGG, ["zone_id", "zone_name", "date"])
     want = rollups.daily_zone_aggregates(_facts_only(enrich.enrich_events(*t.validated())))
     assert_rows_match(rows_of_spark(got), rows_of_spark(want))
