@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from citypulse import schemas
@@ -32,8 +32,14 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     Hashing a record id keeps partitions balanced (no hot sensor) and the
     layout deterministic on retry.  Filters on the result still reach the scan.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except PySparkException:
+        # Sessions without direct access to the plan's partitions (such as a
+        # remote client) keep the frame as it is.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, key)
 
