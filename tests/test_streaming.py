@@ -119,3 +119,23 @@ def test_alert_windows_in_one_batch_equal_batch_windows(spark, odd_dir):
         )
     )
     assert_rows_match(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_stream_valid_facts_equal_validated_feeds(spark, odd_dir):
+    from citypulse.plans import queries
+
+    t = CityTables.from_parquet_dir(spark, odd_dir)
+    got = queries.stream_valid_facts(spark, odd_dir)
+    want = jobs.valid_fact_stream(t.weather, t.traffic).select(*jobs.VALID_FACT_COLUMNS)
+    assert got.columns == jobs.VALID_FACT_COLUMNS
+    assert_rows_match(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_stream_enrich_events_equal_batch_fact_rows(spark, odd_dir):
+    from citypulse.plans import queries
+
+    t = CityTables.from_parquet_dir(spark, odd_dir)
+    got = queries.stream_enrich_events(spark, odd_dir)
+    want = _facts_only(enrich.enrich_events(*t.validated())).select(*jobs.STREAM_ENRICHED_COLUMNS)
+    assert got.columns == jobs.STREAM_ENRICHED_COLUMNS
+    assert_rows_match(rows_of_spark(got), rows_of_spark(want))
