@@ -221,3 +221,28 @@ def zone_sensor_inventory(sensors_valid: DataFrame, rules: Rules = DEFAULT_RULES
         F.count_if(F.col("status") == offline).cast("long").alias("offline_sensors"),
         F.sum("n").cast("long").alias("sensor_rows"),
     )
+
+
+MINUTES_PER_DAY = 24 * 60
+
+
+def sensor_uptime_daily(sensors_valid: DataFrame, weather_valid: DataFrame) -> DataFrame:
+    """Per valid sensor and day: distinct minutes with a valid, parsed reading and their share.
+
+    ``minutes_reported`` counts distinct minute stamps (repeated deliveries of a
+    minute count once); ``uptime`` divides by the minutes of a day.  A sensor
+    whose uptime falls day after day is failing before it goes silent.  The
+    distinct count is planned as a (sensor, day, minute) aggregate, so a sensor
+    reporting every minute is spread over many tasks.
+    """
+    minutes = _claimed(
+        weather_valid.where(F.col("event_ts").isNotNull()).select(
+            "sensor_id", "date", F.substring("timestamp", 9, 4).alias("minute")
+        ),
+        sensors_valid,
+    )
+    return (
+        minutes.groupBy("sensor_id", "date")
+        .agg(F.count_distinct("minute").cast("long").alias("minutes_reported"))
+        .withColumn("uptime", F.col("minutes_reported") / F.lit(float(MINUTES_PER_DAY)))
+    )

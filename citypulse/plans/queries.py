@@ -500,3 +500,9 @@ def zone_incident_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_weather_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per zone and day: temperature range, strongest wind and extreme readings."""
     return rollups.zone_weather_extremes(_enriched_events(_tables(spark, tables_dir)))
+
+
+def sensor_uptime_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid sensor and day: minutes with a valid reading and their share of the day."""
+    t = _tables(spark, tables_dir)
+    return diagnostics.sensor_uptime_daily(t.sensors_valid, t.weather_valid)

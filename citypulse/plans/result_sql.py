@@ -379,6 +379,12 @@ SELECT zone_id, date, min(temperature) AS min_temp, max(temperature) AS max_temp
        CAST(sum(weather_alert) AS BIGINT) AS extreme_readings, count(*) AS readings
 FROM events WHERE reading_id IS NOT NULL AND date IS NOT NULL GROUP BY ALL"""
 
+SENSOR_UPTIME_DAILY = f"""WITH {_RAW}
+SELECT sensor_id, date, count(DISTINCT substr(timestamp, 9, 4)) AS minutes_reported,
+       count(DISTINCT substr(timestamp, 9, 4)) / 1440.0 AS uptime
+FROM wv WHERE event_ts IS NOT NULL AND sensor_id IN (SELECT sensor_id FROM sv)
+GROUP BY sensor_id, date"""
+
 # --- sources ---------------------------------------------------------------
 
 TRAFFIC_WITH_STAMPS = f"WITH {_RAW} SELECT * FROM t_raw"
@@ -453,6 +459,7 @@ BY_QUERY = {
     "zone_sensor_inventory": ZONE_SENSOR_INVENTORY,
     "zone_incident_hotspots": ZONE_INCIDENT_HOTSPOTS,
     "zone_weather_extremes": ZONE_WEATHER_EXTREMES,
+    "sensor_uptime_daily": SENSOR_UPTIME_DAILY,
     "read_traffic_parquet": TRAFFIC_WITH_STAMPS,
     "write_parquet": ALERTS_AS_WRITTEN,
     "write_json": ALERTS_AS_WRITTEN,
