@@ -181,26 +181,27 @@ def _cut(text: str | None, spans: list[dict] | None) -> tuple[int, int, str | No
     return len(begins), removed, b"".join([*kept, raw[at:]]).decode()
 
 
-def _cut_all(batches) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "n_words", "n_removed", "text"]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.string()]
-    for batch in batches:
-        for part in (batch.slice(at, 500) for at in range(0, batch.num_rows, 500)):
-            columns = (part.column(c).to_pylist() for c in ("doc_id", "text", "spans"))
-            rows = [(i, *_cut(text, spans)) for i, text, spans in zip(*columns, strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types)], names
-            )
-
-
-def without_repeated_passages(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
-    """Every document with ``n_words``, ``n_removed`` and the ``text`` that is left.
+def _cut_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    names, types = ["n_words", "n_removed", "text"], [pa.int64(), pa.int64(), pa.string()]
+    parts = []
+    for at in range(0, len(texts), 500):
+        own = zip(texts[at : at + 500].to_pylist(), spans[at : at + 500].to_pylist(), strict=True)
+        columns = zip(*(_cut(text, span) for text, span in own), strict=True)
+        arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
+        parts.append(pa.StructArray.from_arrays(arrays, names))
+    return pa.concat_arrays(parts)
+
+
+def without_repeated_passages(
+    documents: DataFrame, width: int = WINDOW_WORDS, result: str = "cut"
+) -> DataFrame:
+    """Every document with all its columns, and one more, ``result``: a struct of
+    ``n_words``, ``n_removed`` and the ``text`` that is left.
 
     White space between kept words stays as it was.
     """
-    spans = broadcast_if_small(settled(repeated_passages(documents, width)))
-    return (
-        identified(documents)
-        .join(spans, "doc_id", "left")
-        .mapInArrow(_cut_all, "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, text STRING")
-    )
+    found = broadcast_if_small(settled(repeated_passages(documents, width)))
+    found = found.selectExpr("doc_id AS __id", "spans AS __spans")
+    joined = documents.join(found, documents["doc_id"] == found["__id"], "left")
+    cut = F.arrow_udf(_cut_all, "struct<n_words: bigint, n_removed: bigint, text: string>")
+    return joined.withColumn(result, cut(documents["text"], found["__spans"])).drop("__id", "__spans")

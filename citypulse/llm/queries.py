@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.llm.exact_duplicates import exact_duplicates
+from citypulse.llm.language import predicted_language, train_on
 from citypulse.llm.near_duplicates import near_duplicates
 from citypulse.llm.packing import pack_documents
 from citypulse.llm.passages import without_repeated_passages
@@ -73,7 +74,8 @@ def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
         words = (b" ".join((text or "").encode().split()) for text in texts)
         return pd.Series([hashlib.sha256(w).hexdigest() for w in words])
 
-    left = without_repeated_passages(_table(spark, tables_dir, "documents"))
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    left = without_repeated_passages(documents).select("doc_id", "cut.*")
     return left.select("doc_id", "n_words", "n_removed", words_sha256("text").alias("kept_sha256"))
 
 
@@ -81,3 +83,13 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that share at least 85 % of their five-word shingles, as groups."""
     found = near_duplicates(_table(spark, tables_dir, "documents"), percent=85)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of those with a label."""
+    documents = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = train_on(documents.where(~held_out))
+    return documents.select(
+        "doc_id", held_out.alias("held_out"), predicted_language(model, "text").alias("found")
+    ).selectExpr("doc_id", "held_out", "found.lang AS lang_pred", "found.score AS score")

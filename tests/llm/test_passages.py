@@ -14,7 +14,9 @@ def test_cuts_what_brute_force_finds(odd_documents, by_id, width):
     for i in sorted(words):
         for k in range(len(words[i]) - width + 1):
             first.setdefault(tuple(words[i][k : k + width]), i)
-    found = {r.doc_id: r for r in without_repeated_passages(odd_documents, width).collect()}
+    rows = without_repeated_passages(odd_documents.where("doc_id IS NOT NULL"), width)
+    assert rows.columns == [*odd_documents.columns, "cut"]
+    found = {r.doc_id: r.cut for r in rows.collect()}
     assert found.keys() == by_id.keys()
     for i, own in words.items():
         gone = set()
