@@ -25,8 +25,8 @@ def _known_powers(base: int, n: int) -> np.ndarray:
 
 def powers(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base``."""
-    size = 1 << max(21, n.bit_length())
-    if size > 1 << 21:  # for a very long text only; not worth keeping
+    size = 1 << max(19, n.bit_length())
+    if size > 1 << 19:  # for a very long text only; not worth keeping
         return _known_powers.__wrapped__(base, size)[:n]
     return _known_powers(base, size)[:n]
 

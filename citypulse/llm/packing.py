@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from citypulse.llm.settled import identified, settled
 from citypulse.llm.texts import text_slices
-from citypulse.llm.token_ids import encoder
+from citypulse.llm.token_ids import ENCODED_BYTES, encoder
 
 ISLAND_PIECES = 16_384
 POPULATION = 4
@@ -43,11 +43,11 @@ _PIECE_TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
 
 
 def _cut(batches, tokenizer: str, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
-    encode = encoder(tokenizer).encode
+    encode = encoder(tokenizer).encode_with_end
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
     for batch in batches:
         doc_ids = batch.column("doc_id").to_pylist()
-        for row, data, offsets in text_slices(batch.column("text")):
+        for row, data, offsets in text_slices(batch.column("text"), ENCODED_BYTES):
             ids, at = encode(data, offsets, end_id)
             raw, at, rows = memoryview(ids.astype("<u4").tobytes()), at.tolist(), []
             for doc_id, a, b in zip(doc_ids[row:], at, at[1:]):

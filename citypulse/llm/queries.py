@@ -18,9 +18,13 @@ from pyspark.sql import functions as F
 
 from citypulse.llm.exact_duplicates import exact_duplicates
 from citypulse.llm.language import predicted_language, train_on
+from citypulse.llm.licenses import license_notices
+from citypulse.llm.licenses import train_on as train_licenses
 from citypulse.llm.near_duplicates import near_duplicates
+from citypulse.llm.nearest import nearest_vectors
 from citypulse.llm.packing import pack_documents
 from citypulse.llm.passages import without_repeated_passages
+from citypulse.llm.pieces import decoded, encode_pieces
 from citypulse.llm.token_files import read_token_files, write_token_files
 from citypulse.plans.scratch import run_folder
 
@@ -93,3 +97,33 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.select(
         "doc_id", held_out.alias("held_out"), predicted_language(model, "text").alias("found")
     ).selectExpr("doc_id", "held_out", "found.lang AS lang_pred", "found.score AS score")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors, by inner product, of every hundredth one."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def piece_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document into pieces and decode them again: the number of ids, their
+    digest, and the digest of the text that they give back."""
+    model = _tokenizer("piece_bpe_32k.model")
+    encoded = encode_pieces(_table(spark, tables_dir, "documents"), model)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_ids"),
+        F.xxhash64("ids").alias("ids_xxhash64"),
+        F.sha2(decoded("ids", model), 256).alias("decoded_sha256"),
+    )
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the licence families that its notices name, in order."""
+    documents = _table(spark, tables_dir, "documents")
+    found = license_notices(documents, train_licenses(documents)).groupBy("doc_id").agg(
+        F.array_sort(F.collect_set("family")).alias("families"), F.max("score").alias("score")
+    )
+    return documents.select("doc_id").join(found, "doc_id", "left").select(
+        "doc_id", F.coalesce("families", F.array().cast("array<string>")).alias("families"), "score"
+    )

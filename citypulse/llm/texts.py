@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
 #: Bytes of text that are worked on at once; numpy needs some 50 times as much for a moment.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 400_000
 
 
 def text_slices(

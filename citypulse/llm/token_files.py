@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citypulse.llm.settled import identified, settled
 from citypulse.llm.texts import text_slices
-from citypulse.llm.token_ids import encoder
+from citypulse.llm.token_ids import ENCODED_BYTES, encoder
 
 SEQUENCE_LENGTH = 1024
 BATCH_SEQUENCES = 256
@@ -59,7 +59,7 @@ def _write(batches, folder: str, tokenizer: str, end_id: int, length: int, narro
     """Write the documents of one task, a batch of sequences at a time."""
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path)
-    name, encode = uuid.uuid4().hex, encoder(tokenizer).encode
+    name, encode = uuid.uuid4().hex, encoder(tokenizer).encode_with_end
     schema, step = _tokens_schema(length, narrow), BATCH_SEQUENCES * length
     held, first_id, n_documents, written = np.zeros(0, np.uint32), None, 0, 0
     with (
@@ -70,7 +70,7 @@ def _write(batches, folder: str, tokenizer: str, end_id: int, length: int, narro
     ):
         for batch in batches:
             doc_ids = batch.column("doc_id")
-            for row, data, offsets in text_slices(batch.column("text")):
+            for row, data, offsets in text_slices(batch.column("text"), ENCODED_BYTES):
                 ids, at = encode(data, offsets, end_id)
                 own = doc_ids.slice(row, len(at) - 1)
                 first_id = own[0].as_py() if first_id is None else first_id

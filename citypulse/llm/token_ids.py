@@ -20,7 +20,9 @@ from tokenizers import Tokenizer
 from citypulse.llm.texts import WHITE_SPACE
 
 #: Parts whose ids a task remembers; then it starts afresh, which changes no result.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
+#: Bytes of text to encode at once; more than elsewhere, as words repeat within them.
+ENCODED_BYTES = 2_000_000
 
 _CODES = np.arange(256)
 _LETTER = ((_CODES | 32) >= ord("a")) & ((_CODES | 32) <= ord("z"))
@@ -42,25 +44,21 @@ def part_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut[:-1])
 
 
-class TokenEncoder:
-    """Encodes runs of texts with one tokenizer, given as the content of its file.
-    Names of special tokens in a text are ordinary text."""
+class PartEncoder:
+    """Encodes runs of texts part by part, each distinct part once."""
 
-    def __init__(self, tokenizer_json: str):
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
+    def __init__(self) -> None:
         self._known: dict[bytes, bytes] = {}
 
-    @property
-    def vocabulary_size(self) -> int:
-        return self._tokenizer.get_vocab_size()
+    def part_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        raise NotImplementedError
 
-    def encode(
-        self, data: np.ndarray, offsets: np.ndarray, end_id: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts behind one another, each followed by ``end_id``, and
-        their offsets (one more than texts)."""
-        starts = part_starts(data, offsets)
+    def encode_parts(self, parts: list[bytes]) -> list[np.ndarray | list[int]]:
+        raise NotImplementedError
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts behind one another, and their offsets (one more than texts)."""
+        starts = self.part_starts(data, offsets)
         bounds = np.append(starts, len(data)).astype(np.int64)
         parts = pa.Array.from_buffers(
             pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)]
@@ -73,22 +71,46 @@ class TokenEncoder:
         ends = np.cumsum(lengths)
         shift = (np.cumsum(sizes) - sizes)[codes] - (ends - lengths)
         ids = flat[np.repeat(shift, lengths) + np.arange(ends[-1] if len(ends) else 0)]
-        at = np.append(0, ends)[np.searchsorted(starts, offsets)]
-        return np.insert(ids, at[1:], np.uint32(end_id)), at + np.arange(len(at))
+        return ids, np.append(0, ends)[np.searchsorted(starts, offsets)]
 
     def _encoded(self, parts: list[bytes]) -> list[bytes]:
         if len(self._known) > REMEMBERED:
             self._known = {}
         known = self._known
         new = [p for p in parts if p not in known]
-        found = self._tokenizer.encode_batch_fast(
-            [p.decode("utf-8", "replace") for p in new], add_special_tokens=False
-        )
-        for part, encoding in zip(new, found, strict=True):
-            known[part] = np.array(encoding.ids, "<u4").tobytes()
+        for part, ids in zip(new, self.encode_parts(new), strict=True):
+            known[part] = np.array(ids, "<u4").tobytes()
         return [known[p] for p in parts]
 
 
+class TokenEncoder(PartEncoder):
+    """Encodes with one tokenizer, given as the content of its file, and puts an end id
+    behind each text.  Names of special tokens in a text are ordinary text."""
+
+    def __init__(self, tokenizer_json: str):
+        super().__init__()
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._tokenizer.encode_special_tokens = True
+
+    @property
+    def vocabulary_size(self) -> int:
+        return self._tokenizer.get_vocab_size()
+
+    def part_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return part_starts(data, offsets)
+
+    def encode_parts(self, parts: list[bytes]) -> list[list[int]]:
+        texts = [p.decode("utf-8", "replace") for p in parts]
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in found]
+
+    def encode_with_end(
+        self, data: np.ndarray, offsets: np.ndarray, end_id: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        ids, at = self.encode(data, offsets)
+        return np.insert(ids, at[1:], np.uint32(end_id)), at + np.arange(len(at))
+
+
 @lru_cache(1)
 def encoder(tokenizer_json: str) -> TokenEncoder:
     """The encoder of this worker process, kept from one task to the next."""

@@ -38,7 +38,7 @@ def whole(name: str) -> Tokenizer:
 def test_parts_encode_as_the_whole_text(name):
     tokenizer = whole(name)
     with open(path(name), encoding="utf-8") as file:
-        encode = encoder(file.read()).encode
+        encode = encoder(file.read()).encode_with_end
 
     @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=12).map("".join) | st.text(max_size=20), max_size=5))
     def check(texts):
