@@ -32,7 +32,7 @@ from citypulse.operators.joins import broadcast_if_small
 
 WINDOW_WORDS = 50
 #: Windows that a task compares among themselves before it sends them on.
-TASK_WINDOWS = 1_000_000
+TASK_WINDOWS = 500_000
 #: Text behind the windows of one bucket; they take about 1.5 times as much memory.
 BUCKET_BYTES = 12 << 20
 

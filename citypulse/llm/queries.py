@@ -8,7 +8,6 @@ environment variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import zlib
 
@@ -72,15 +71,10 @@ def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages that an earlier one holds."""
-
-    @F.pandas_udf("string")
-    def words_sha256(texts: pd.Series) -> pd.Series:
-        words = (b" ".join((text or "").encode().split()) for text in texts)
-        return pd.Series([hashlib.sha256(w).hexdigest() for w in words])
-
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     left = without_repeated_passages(documents).select("doc_id", "cut.*")
-    return left.select("doc_id", "n_words", "n_removed", words_sha256("text").alias("kept_sha256"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x09-\x0D ]+", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

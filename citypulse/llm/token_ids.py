@@ -22,7 +22,7 @@ from citypulse.llm.texts import WHITE_SPACE
 #: Parts whose ids a task remembers; then it starts afresh, which changes no result.
 REMEMBERED = 300_000
 #: Bytes of text to encode at once; more than elsewhere, as words repeat within them.
-ENCODED_BYTES = 2_000_000
+ENCODED_BYTES = 800_000
 
 _CODES = np.arange(256)
 _LETTER = ((_CODES | 32) >= ord("a")) & ((_CODES | 32) <= ord("z"))
