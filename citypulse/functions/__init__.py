@@ -1,33 +1 @@
 """Native column builders: stamp parsing and reading features."""
-
-from citypulse.functions.metrics import (
-    is_peak_hour,
-    sensor_metrics,
-    stamp_time_slot,
-    time_slot,
-    weather_alert,
-    weekday_name,
-)
-from citypulse.functions.stamps import (
-    date_text_of,
-    event_date,
-    lenient_stamp_parts,
-    parse_event_timestamp,
-    parse_installation_date,
-    stamp_hour,
-)
-
-__all__ = [
-    "date_text_of",
-    "event_date",
-    "is_peak_hour",
-    "lenient_stamp_parts",
-    "parse_event_timestamp",
-    "parse_installation_date",
-    "sensor_metrics",
-    "stamp_hour",
-    "stamp_time_slot",
-    "time_slot",
-    "weather_alert",
-    "weekday_name",
-]

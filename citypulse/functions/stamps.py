@@ -14,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STAMP_PATTERN = r"^[0-9]{14}$"
-DATE_TEXT_PATTERN = r"^[0-9]{8}$"
+# \z, unlike $, leaves no room for a line break at the end.  Second 60 is refused here, as
+# Spark would carry it over into the next minute.
+STAMP_PATTERN = r"^(?!0000)[0-9]{12}[0-5][0-9]\z"
+DATE_TEXT_PATTERN = r"^[0-9]{8}\z"
 LENIENT_PREFIX_PATTERN = r"^[0-9]{10}"
 
 
@@ -31,7 +33,7 @@ def parse_event_timestamp(stamp: Column | str) -> Column:
     """``yyyyMMddHHmmss`` text to a timestamp, the wall-clock time read as UTC.
 
     NULL unless the text is exactly 14 ASCII digits naming a real date and time
-    (hour 00-23, minute and second 00-59).  No trimming: a leading space, a
+    (years from 0001, hour 00-23, minute and second 00-59).  No trimming: a leading space, a
     trailing ``Z``, punctuation, 10 or 13 digits, hour 24 and 30 February all
     give NULL.
     """

@@ -221,9 +221,12 @@ def active_sensors_approx(
     )
 
 
-def zones_are_few(sensor_zones: DataFrame, rules: Rules = DEFAULT_RULES) -> bool:
-    """Whether one row per zone_id of the zoned sensors is small enough to broadcast."""
-    return row_count_at_most(
+def zones_are_few(
+    sensor_zones: DataFrame, small_sensors: bool, rules: Rules = DEFAULT_RULES
+) -> bool:
+    """Whether one row per zone_id of the zoned sensors is small enough to broadcast; if
+    the sensors themselves are, so are their zones."""
+    return small_sensors or row_count_at_most(
         sensor_zones.select("zone_id").distinct(), rules.joins.broadcast_max_rows
     )
 
@@ -253,7 +256,7 @@ def enrich_sensor_data(
     )
     counts = zone_active_row_counts(sensor_zones, weather_valid, traffic_valid, rules)
     out = join_small_on_null_safe_key(
-        with_metrics(rows, rules), counts, "zone_id", zones_are_few(sensor_zones, rules)
+        with_metrics(rows, rules), counts, "zone_id", zones_are_few(sensor_zones, small_sensors, rules)
     )
     return out.select(*schemas.ENRICHED_COLUMNS)
 
@@ -286,6 +289,6 @@ def enrich_events(
     )
     counts = active_sensors_distinct(sensors_valid, rules)
     out = join_small_on_null_safe_key(
-        with_metrics(joined, rules), counts, "zone_id", zones_are_few(sensor_zones, rules)
+        with_metrics(joined, rules), counts, "zone_id", zones_are_few(sensor_zones, small_sensors, rules)
     )
     return out.select(*schemas.EVENT_ENRICHED_COLUMNS)

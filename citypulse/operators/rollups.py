@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from citypulse import schemas
 from citypulse.functions.stamps import stamp_hour
 from citypulse.operators.enrich import approx_distinct
-from citypulse.operators.joins import join_small_on_null_safe_key, left_join_keep_all
+from citypulse.settings import DEFAULT_RULES, Rules
 
 
 def daily_zone_aggregates(enriched: DataFrame) -> DataFrame:
@@ -175,10 +175,7 @@ def compare_active_counts(row_counts: DataFrame, sensor_counts: DataFrame) -> Da
 
 
 def daily_zone_aggregates_from_facts(
-    sensor_zones: DataFrame,
-    stats: DataFrame,
-    zone_counts: DataFrame,
-    broadcast_counts: bool,
+    sensor_zones: DataFrame, stats: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The as-written daily indicators without building the same-day join's rows.
 
@@ -187,13 +184,14 @@ def daily_zone_aggregates_from_facts(
     reading counts max(T, 1) times and every event W times.  ``stats`` holds the
     per sensor-day sums and counts (``enrich.sensor_day_stats``); they are
     weighted by the partner count, joined to the zoned sensor rows and summed per
-    zone and day.  The cost grows with the facts, not with W x T.
-    ``zone_counts`` holds one active figure per zone_id.
+    zone and day.  The zone's ACTIVE rows are summed from the same rows, so each
+    feed is read once, and the cost grows with the facts, not with W x T.
     """
     repeat = F.greatest(F.coalesce(F.col("n_e"), F.lit(0)), F.lit(1))
     sensor_days = stats.select(
         "sensor_id",
         "date",
+        (F.col("n_w") * repeat).alias("n_rows"),
         (F.col("s_t") * repeat).alias("s_t"),
         (F.col("c_t") * repeat).alias("c_t"),
         (F.col("s_h") * repeat).alias("s_h"),
@@ -202,17 +200,21 @@ def daily_zone_aggregates_from_facts(
         (F.col("c_s") * F.col("n_w")).alias("c_s"),
         (F.col("s_v") * F.col("n_w")).alias("s_v"),
     )
-    rows = left_join_keep_all(
-        sensor_zones.select("sensor_id", "zone_id", "zone_name"), sensor_days, ["sensor_id"]
+    active = F.col("status") == rules.validation.active_status
+    # One row per sensor and day at most, so a plain left join has no hot sensor.
+    rows = sensor_zones.select("sensor_id", "zone_id", "zone_name", "status").join(
+        sensor_days, "sensor_id", "left"
     )
     daily = rows.groupBy("zone_id", "zone_name", "date").agg(
         F.try_divide(F.sum("s_t"), F.sum("c_t")).alias("avg_temp"),
         F.try_divide(F.sum("s_h"), F.sum("c_h")).alias("avg_humidity"),
         F.try_divide(F.sum("s_s"), F.sum("c_s")).alias("avg_speed"),
         F.coalesce(F.sum("s_v"), F.lit(0)).cast("long").alias("vehicles_total"),
+        F.sum(F.when(active, F.coalesce("n_rows", F.lit(1))).otherwise(0)).alias("active_rows"),
     )
-    counts = zone_counts.withColumnRenamed("active_sensor_count_by_zone", "active_sensors_in_zone")
-    return join_small_on_null_safe_key(daily, counts, "zone_id", broadcast_counts).select(
+    # This window is over zone-days, not over facts.
+    in_zone = F.sum("active_rows").over(Window.partitionBy("zone_id"))
+    return daily.withColumn("active_sensors_in_zone", in_zone.cast("long")).select(
         *schemas.DAILY_AGG_COLUMNS
     )
 

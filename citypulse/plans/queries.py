@@ -253,14 +253,8 @@ def latest_alert_per_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _daily_as_written(t: CityTables) -> DataFrame:
-    sz = _sensor_zones(t)
     stats = enrich.sensor_day_stats(t.weather_valid, t.traffic_valid)
-    counts = enrich.zone_active_row_counts(
-        sz, t.weather_valid, t.traffic_valid, t.rules, stats=stats
-    )
-    return rollups.daily_zone_aggregates_from_facts(
-        sz, stats, counts, enrich.zones_are_few(sz, t.rules)
-    )
+    return rollups.daily_zone_aggregates_from_facts(_sensor_zones(t), stats, t.rules)
 
 
 def _daily_exact(t: CityTables) -> DataFrame:
@@ -412,13 +406,13 @@ def write_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- streaming -------------------------------------------------------------
 
 
-def _stream_inputs(spark: SparkSession, tables_dir: str):
+def _stream_inputs(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None):
     t = _tables(spark, tables_dir)
-    weather = streaming.read_feed(
-        spark, os.path.join(tables_dir, "weather_readings.parquet"), schemas.WEATHER
-    )
-    traffic = streaming.read_feed(
-        spark, os.path.join(tables_dir, "traffic_events.parquet"), schemas.TRAFFIC
+    weather, traffic = (
+        streaming.read_feed(
+            spark, os.path.join(tables_dir, f"{name}.parquet"), schemas.RAW_SCHEMAS[name], files_per_batch
+        )
+        for name in ("weather_readings", "traffic_events")
     )
     return t, weather, traffic
 
@@ -472,9 +466,15 @@ def stream_zone_daily_aggregates(spark: SparkSession, tables_dir: str) -> DataFr
     return streaming.read_upserts(spark, out, schemas.DAILY_AGG, ["zone_id", "zone_name", "date"])
 
 
-def stream_zone_alert_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alerts per zone in 15-minute event-time windows, late rows dropped; current rows."""
-    t, weather, traffic = _stream_inputs(spark, tables_dir)
+def stream_zone_alert_windows(
+    spark: SparkSession, tables_dir: str, files_per_batch: int = 1
+) -> DataFrame:
+    """Alerts per zone in 15-minute event-time windows, late rows dropped; current rows.
+
+    The feeds are folders of files in order of arrival, of which each batch takes
+    ``files_per_batch``; what earlier batches held decides which rows are late.
+    """
+    t, weather, traffic = _stream_inputs(spark, tables_dir, files_per_batch)
     out, chk = _stream_folders(spark, "stream-alert-windows")
     streaming.run_available(
         streaming.stream_zone_alert_windows(

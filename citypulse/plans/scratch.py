@@ -34,9 +34,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, empty folder for one run of a job, under the shared folder."""
-    base = shared_dir(spark)
-    path = os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=False)
-    return path
+    """A new name for the folder of one run of a job, under the shared folder.
+
+    The folder appears with the first write to it, in the file system that Spark uses.
+    """
+    return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")

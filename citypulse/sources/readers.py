@@ -16,34 +16,13 @@ from __future__ import annotations
 
 import re
 
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from citypulse import schemas
 from citypulse.functions.stamps import event_date, parse_event_timestamp, parse_installation_date
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` across the cluster when it arrives in fewer
-    input splits than the cluster has cores, else return it unchanged.
-
-    A feed delivered as a few unsplittable files (one row group, one multi-line
-    file) would otherwise run all its per-row work in a handful of tasks.
-    Hashing a record id keeps partitions balanced (no hot sensor) and the
-    layout deterministic on retry.  Filters on the result still reach the scan.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except PySparkException:
-        # Sessions without direct access to the plan's partitions (such as a
-        # remote client) keep the frame as it is.
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores, key)
-
-
 def with_installation_date(sensors: DataFrame) -> DataFrame:
     """Add ``installation_dt``: the date named by ``installation_date``, or NULL."""
     return sensors.withColumn("installation_dt", parse_installation_date("installation_date"))
@@ -60,7 +39,8 @@ def _csv_reader(spark: SparkSession, schema, multi_line: bool = False):
     # No inference, header line skipped, binding by position, PERMISSIVE mode.
     # ``enforceSchema`` keeps positional binding even if header names differ.
     # Quoted fields spanning lines need ``multi_line``, which makes each file
-    # unsplittable (one task per file), so it is off unless asked for.
+    # unsplittable (one task per file), so the fact feeds leave it off unless asked to;
+    # without it, a record with a line break in a text field is read as two.
     return (
         spark.read.schema(schema)
         .option("header", True)
@@ -88,12 +68,12 @@ def read_sensors_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_weather_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return with_event_time(spread(read_raw_parquet(spark, path, "weather_readings"), "reading_id"))
+    return with_event_time(read_raw_parquet(spark, path, "weather_readings"))
 
 
 def read_traffic_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Traffic events from Parquet with the fixed schema, plus ``event_ts`` and ``date``."""
-    return with_event_time(spread(read_raw_parquet(spark, path, "traffic_events"), "event_id"))
+    return with_event_time(read_raw_parquet(spark, path, "traffic_events"))
 
 
 def read_zones_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -123,17 +103,17 @@ def read_sensors_json(spark: SparkSession, path: str) -> DataFrame:
 def read_weather_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Weather readings from headed CSV, malformed fields read as NULL, rows kept."""
     raw = _csv_reader(spark, schemas.WEATHER, multi_line).csv(path)
-    return with_event_time(spread(raw, "reading_id"))
+    return with_event_time(raw)
 
 
-def read_zones_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Zone registry from headed UTF-8 CSV with the fixed schema."""
+def read_zones_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Zone registry from headed UTF-8 CSV with the fixed schema; names may hold line breaks."""
     return _csv_reader(spark, schemas.ZONES, multi_line).csv(path)
 
 
 def read_traffic_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     raw = _csv_reader(spark, schemas.TRAFFIC, multi_line).csv(path)
-    return with_event_time(spread(raw, "event_id"))
+    return with_event_time(raw)
 
 
 def traffic_csv_fallback_path(path: str) -> str:

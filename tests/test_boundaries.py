@@ -165,3 +165,25 @@ def test_alert_priority(spark, status, weather_alert, density, incident, expecte
         "status string, weather_alert int, traffic_density string, incident_type string",
     )
     assert df.select(alerts.alert_type()).first()[0] == expected
+
+
+def test_stamp_and_day_agree_at_the_edges(spark):
+    """Second 60, a line break at the end and year 0 are no stamps."""
+    texts = {
+        "20250301235959": "2025-03-01",
+        "20250301123460": None,
+        "20250301235960": None,
+        "20250301120000\n": None,
+        "00000301120000": None,
+        "00010301120000": "0001-03-01",
+        "20250301240000": None,
+        "20250301006000": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "t STRING").select(
+        "t", stamps.parse_event_timestamp("t").alias("ts")
+    )
+    rows = rows.select("t", stamps.event_date("t", "ts").alias("day"), stamps.date_text_of("ts").alias("same"))
+    found = {r.t: (r.day, r.same) for r in rows.collect()}
+    assert found == {t: (day, day) for t, day in texts.items()}
+    dates = spark.createDataFrame([("20250301\n",), ("20250301",)], "t STRING")
+    assert [r[0] is None for r in dates.select(stamps.parse_installation_date("t")).collect()] == [True, False]

@@ -55,3 +55,26 @@ def test_slice_read_prunes_partitions(spark, tiny_dir):
     )
     back = {(r.zone_id, r.date) for r in df.select("zone_id", "date").collect()}
     assert back and all(z in ("Z_001", "Z_002") and "2025-03-10" <= d <= "2025-03-16" for z, d in back)
+
+
+def test_validation_reads_the_feeds_without_a_shuffle(spark, tiny_dir):
+    assert "Exchange" not in plan_of(queries.validate_weather(spark, tiny_dir))
+    assert "REPARTITION" not in plan_of(queries.validation_summary(spark, tiny_dir))
+
+
+def test_daily_indicators_scan_each_feed_once(spark, tiny_dir):
+    plan = plan_of(queries.daily_zone_aggregates(spark, tiny_dir))
+    scans = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert len([s for s in scans if "humidity" in s]) == 1
+    assert len([s for s in scans if "avg_speed" in s]) == 1
+
+
+def test_a_rerun_replaces_all_partitions(spark, tmp_path):
+    kind = "date STRING, zone_id STRING, n INT"
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for rows in ([("2025-03-01", "a", 1), ("2025-03-02", "b", 2)], [("2025-03-01", "a", 3)]):
+            writers.write_partitioned(spark.createDataFrame(rows, kind), str(tmp_path / "out"))
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert [r.n for r in spark.read.parquet(str(tmp_path / "out")).collect()] == [3]

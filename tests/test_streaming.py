@@ -139,3 +139,29 @@ def test_stream_enrich_events_equal_batch_fact_rows(spark, odd_dir):
     want = _facts_only(enrich.enrich_events(*t.validated())).select(*jobs.STREAM_ENRICHED_COLUMNS)
     assert got.columns == jobs.STREAM_ENRICHED_COLUMNS
     assert_rows_match(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_alert_windows_drop_rows_that_come_too_late(spark, tmp_path):
+    """Three deliveries, made up for the test: the last holds a row that is 30 minutes behind
+    the newest stamp, and one that is a day behind."""
+    from citypulse.plans import queries
+    from citypulse.sources.readers import read_raw_parquet
+
+    def save(name, rows):
+        frame = spark.createDataFrame(rows, schemas.RAW_SCHEMAS[name]).coalesce(1)
+        frame.write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
+
+    def hot(stamp):
+        return ("WR_" + stamp, "S_1", stamp, 39.0, 40.0, 1010.0, 10.0, 0.0)
+
+    save("sensors", [("S_1", "TEMPERATURE", "Z_A", "20230115", 48.8, 2.3, "ACTIVE")])
+    save("city_zones", [("Z_A", "Centre", "COMMERCIAL", 50000, 2.5, "District 01")])
+    save("traffic_events", [])
+    for stamps in (["20250302120000"], ["20250302130000"], ["20250302123000", "20250301123000"]):
+        save("weather_readings", [hot(s) for s in stamps])
+    assert read_raw_parquet(spark, str(tmp_path / "weather_readings.parquet"), "weather_readings").count() == 4
+    found = queries.stream_zone_alert_windows(spark, str(tmp_path)).collect()
+    assert sorted(str(r.window_start) for r in found) == [
+        "2025-03-02 12:00:00", "2025-03-02 12:30:00", "2025-03-02 13:00:00"
+    ]
+    assert all(r.alerts == 1 for r in found)

@@ -116,8 +116,7 @@ def test_pushed_down_daily_equals_grouping_the_rows(city):
     sensors, weather, traffic, zones = city.validated()
     sz = enrich.join_sensor_zones(sensors, zones)
     stats = enrich.sensor_day_stats(weather, traffic)
-    counts = enrich.zone_active_row_counts(sz, weather, traffic, stats=stats)
-    pushed = rollups.daily_zone_aggregates_from_facts(sz, stats, counts, True)
+    pushed = rollups.daily_zone_aggregates_from_facts(sz, stats)
     grouped = rollups.daily_zone_aggregates(enrich.enrich_sensor_data(*city.validated()))
     assert _daily(pushed) == _daily(grouped)
 
