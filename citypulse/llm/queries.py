@@ -24,6 +24,7 @@ from citypulse.llm.nearest import nearest_vectors
 from citypulse.llm.packing import pack_documents
 from citypulse.llm.passages import without_repeated_passages
 from citypulse.llm.pieces import decoded, encode_pieces
+from citypulse.llm.shared_strings import without_repeated_strings
 from citypulse.llm.token_files import read_token_files, write_token_files
 from citypulse.plans.scratch import run_folder
 
@@ -121,3 +122,10 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id", F.coalesce("families", F.array().cast("array<string>")).alias("families"), "score"
     )
+
+
+def strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that start anywhere else."""
+    left = without_repeated_strings(_table(spark, tables_dir, "documents"), width=400)
+    digest = F.sha2(F.coalesce("kept", F.lit("").cast("binary")), 256).alias("kept_sha256")
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", digest)
