@@ -32,7 +32,7 @@ from citypulse.llm.texts import text_slices
 from citypulse.operators.joins import broadcast_if_small
 
 WIDTH = 400
-GRAM = 24
+GRAM = 100
 #: Text of the pieces that share one suffix array.
 BUCKET_BYTES = 256 << 10
 

@@ -7,7 +7,7 @@ import pytest
 from citypulse.llm.shared_strings import without_repeated_strings
 
 
-@pytest.mark.parametrize(("width", "gram"), [(30, 8), (400, 24)])
+@pytest.mark.parametrize(("width", "gram"), [(30, 8), (400, 100)])
 def test_cuts_what_brute_force_finds(odd_documents, by_id, width, gram):
     raw = {i: (t or "").encode() for i, t in by_id.items()}
     times = Counter(t[k : k + width] for t in raw.values() for k in range(len(t) - width + 1))
