@@ -1,8 +1,8 @@
 """Encode and decode texts with a SentencePiece BPE model, one pass for all distinct words.
 
-A text is marked (a space before it, and ``▁`` for each space) and cut before the marks, as
-no piece of such a model reaches from a word into the next mark.  The distinct marked words
-are sorted, which makes them a trie read depth-first: the forward pass over a word goes on
+A text is marked (a space before it, and ``▁`` for each space) and cut into words wherever two
+characters meet that stand side by side in no piece, as nothing is ever merged across such a
+place; that holds before most marks and punctuation.  The distinct marked words are sorted, which makes them a trie read depth-first: the forward pass over a word goes on
 from the states that it has in common with the word before.
 
 The forward pass is Viterbi's, with a transition allowed or not: the state at each place is
@@ -50,29 +50,43 @@ class PieceEncoder(PartEncoder):
         self._ids = {self.texts[i].decode(): i for i in ordinary}
         self._scores = {self.texts[i].decode(): library.get_score(i) for i in ordinary}
         self._bytes = {self.texts[i]: i for i in every if library.is_byte(i)}
-        self._longest = max(map(len, self._ids))
-        self._follows = lru_cache(200_000)(self._may_follow)
+        self._ends = {text[k:] for text in self._ids for k in range(len(text))}
+        # Whether a piece may reach from one byte to the next; always so within a character.
+        self._joined = np.zeros((256, 256), bool)
+        self._joined[:, 0x80:0xC0] = True
+        for i in ordinary:
+            text = np.frombuffer(self.texts[i], np.uint8)
+            self._joined[text[:-1], text[1:]] = True
+        self._follows = lru_cache(400_000)(self._may_follow)
 
     def part_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = (data[1:] == 32) & (data[:-1] != 32)
+        cut[1:-1] = ~self._joined[data[:-1], data[1:]]
         cut[offsets] = True
         return np.flatnonzero(cut[:-1])
 
     def _may_follow(self, before: str, piece: str) -> bool:
         """Whether merging ``before + piece`` ends with these two."""
-        parts = list(before + piece)
-        while len(parts) > 1:
-            pairs = [self._scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = max(range(len(pairs)), key=pairs.__getitem__)
-            if parts[best] + parts[best + 1] not in self._scores:
-                break
-            parts[best : best + 2] = [parts[best] + parts[best + 1]]
-        return parts == ([before, piece] if before else [piece])
+        score, none = self._scores.get, -np.inf
+        parts, border = [*before, *piece], len(before)  # border: parts that ``before`` still has
+        pairs = [score(a + b, none) for a, b in zip(parts, parts[1:])]
+        while pairs and (best := max(pairs)) > none:
+            k = pairs.index(best)
+            if k == border - 1:
+                return False
+            border -= k < border
+            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            del pairs[k]
+            if k:
+                pairs[k - 1] = score(parts[k - 1] + parts[k], none)
+            if k < len(pairs):
+                pairs[k] = score(parts[k] + parts[k + 1], none)
+        return len(parts) == (2 if before else 1)
 
     def encode_parts(self, parts: list[bytes]) -> list[list[int]]:
         words = [p.decode("utf-8", "replace") for p in parts]
         found: list[list[int]] = [[]] * len(words)
+        ends, ids, follows = self._ends, self._ids, self._follows
         last, previous = [""], ""  # last[i]: the last piece of the first i characters
         for k in sorted(range(len(words)), key=words.__getitem__):
             word, shared = words[k], 0
@@ -82,10 +96,13 @@ class PieceEncoder(PartEncoder):
                 shared += 1
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self._longest), end):
-                    piece = word[start:end]
-                    known = piece in self._ids or start == end - 1
-                    if known and self._follows(last[start], piece):
+                start, fitting = end - 1, [word[end - 1]]
+                while start and (piece := word[start - 1 : end]) in ends:
+                    start -= 1
+                    if piece in ids:
+                        fitting.append(piece)
+                for piece in reversed(fitting):
+                    if follows(last[end - len(piece)], piece):
                         last.append(piece)
                         break
             previous, end, path = word, len(word), []
