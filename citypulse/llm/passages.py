@@ -34,7 +34,7 @@ WINDOW_WORDS = 50
 #: Windows that a task compares among themselves before it sends them on.
 TASK_WINDOWS = 500_000
 #: Text behind the windows of one bucket; they take about 1.5 times as much memory.
-BUCKET_BYTES = 12 << 20
+BUCKET_BYTES = 6 << 20
 
 _BLOCK = "bucket INT, ids BINARY, counts BINARY, places BINARY, hashes BINARY"
 _BINARY = pa.binary()
