@@ -18,3 +18,42 @@ def test_notices_are_found_and_other_lines_are_not(spark, odd_documents):
     assert {r.doc_id: r.family for r in found} == expected
     assert all(r.paragraph == (1 if r.doc_id % 2 == 0 else 0) for r in found)
     assert license_notices(odd_documents, train_on(odd_documents)).count() == 0
+
+
+STANDARD = [
+    ("BSD", 1, """Copyright (c) The Authors.
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:"""),
+    ("MIT", 0, """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""),
+    ("GPL", 2, """#!/bin/sh
+#
+# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version."""),
+    ("GPL", 0, "it under the terms of the GNU General Public License as published by"),
+    ("LGPL", 0, """ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version."""),
+    ("AGPL", 0, "                    GNU AFFERO GENERAL PUBLIC LICENSE\n                       Version 3, 19 November 2007"),
+    ("Apache", 0, """// Licensed under the Apache License, Version 2.0 (the "License");
+// you may not use this file except in compliance with the License."""),
+    ("MPL", 0, """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""),
+    ("MIT", 1, "#!/bin/sh\n# SPDX-License-Identifier: MIT"),
+    ("CC BY-SA", 0, "SPDX-License-Identifier: CC-BY-SA-4.0"),
+]
+
+
+def test_standard_headers_are_found_over_line_breaks(spark):
+    rows = [(k, text) for k, (_, _, text) in enumerate(STANDARD)]
+    rows.append((len(rows), "/* SPDX-License-Identifier: (GPL-2.0-only OR BSD-3-Clause) */"))
+    documents = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    found = {(r.doc_id, r.family, r.paragraph) for r in license_notices(documents, train_on(documents)).collect()}
+    expected = {(k, family, line) for k, (family, line, _) in enumerate(STANDARD)}
+    assert found == expected | {(len(STANDARD), "GPL", 0), (len(STANDARD), "BSD", 0)}
