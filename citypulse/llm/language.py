@@ -133,16 +133,18 @@ def train(texts: list[str], labels: list[str], seed: int = 1) -> LanguageModel:
 
 
 def train_on(documents: DataFrame) -> LanguageModel | None:
-    """Learn from ``text`` and ``lang`` of a sample with about as many documents of each
-    language, drawn by a hash of the text; None if no document has both."""
-    labelled = documents.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = labelled.groupBy("lang").count().collect()
-    if not counts:
+    """Learn from ``text`` and ``lang`` of a sample with up to as many texts of each language,
+    drawn by a hash of the text wherever they stand; None if no document has both."""
+    labelled = documents.where("text IS NOT NULL AND lang IS NOT NULL").select(
+        "text", "lang", F.xxhash64("text").alias("hash")
+    )
+    n_languages = labelled.select("lang").distinct().count()
+    if not n_languages:
         return None
-    share = 1.2 * SAMPLE_ROWS / len(counts)
-    limits = [x for c in counts for x in (F.lit(c["lang"]), F.lit(share / c["count"]))]
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30) < F.create_map(*limits)[F.col("lang")]
-    rows = labelled.where(drawn).limit(SAMPLE_ROWS).collect() or labelled.limit(SAMPLE_ROWS).collect()
+    # Of each language's texts, one for each remainder of the hash.
+    part = F.pmod("hash", F.lit(max(1, SAMPLE_ROWS // n_languages)))
+    drawn = labelled.groupBy("lang", part.alias("part")).agg(F.min("hash").alias("hash")).select("lang", "hash")
+    rows = labelled.join(F.broadcast(drawn), ["lang", "hash"]).dropDuplicates(["lang", "hash"]).collect()
     rows.sort(key=lambda r: (r.lang, r.text))
     return train([r.text for r in rows], [r.lang for r in rows])
 

@@ -41,3 +41,14 @@ def test_nothing_to_learn_from(spark):
     table = spark.createDataFrame([("some text", None)], "text STRING, lang STRING")
     assert train_on(table) is None
     assert table.select(predicted_language(None, "text").lang).first()[0] == "und"
+
+
+def test_every_language_is_learned_wherever_its_rows_stand(spark):
+    # Made-up languages, each of its own few letters, stored one after another.
+    chance = random.Random(5)
+    rows = [
+        (f"l{k:02}", " ".join("".join(chance.choices("abcdefghijklmnopqrstuvwxyz"[k : k + 5], k=4)) for _ in range(9)))
+        for k in range(20) for _ in range(700)
+    ]
+    model = train_on(spark.createDataFrame(rows, "lang STRING, text STRING").coalesce(1))
+    assert model.languages == tuple(sorted({lang for lang, _ in rows}))
