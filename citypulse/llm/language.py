@@ -4,8 +4,13 @@ A text's features are its overlapping runs of two to four bytes, A-Z lower-cased
 hashed to ``BUCKETS``.  Their embeddings are averaged, and a linear softmax over the
 average gives the languages; both are trained by stochastic gradient descent with
 numpy, on at most ``SAMPLE_ROWS`` labelled documents.  A part of those is held back to
-set the temperature that makes scores agree with how often predictions are right, and
-the score below which a text counts as none of the languages.
+set the temperature that makes scores agree with how often predictions are right.
+
+These scores only compare the languages with each other.  Whether a text is in any of them
+shows in its fit: how much more likely its runs are in the predicted language than if all
+buckets were alike, as a mean logarithm.  The least fit of a known language is set on the
+held-back texts, against the same texts with their own language left out and with their
+letters shuffled.
 
 As the embeddings are only ever averaged and multiplied by the output layer, prediction
 uses their product, one number for each bucket and language.
@@ -33,6 +38,8 @@ DIMENSIONS = 16
 EPOCHS = 12
 BATCH_ROWS = 32
 RATE = 20.0
+#: Weight of evenly spread runs against those of the learned texts.
+SMOOTHING = 0.05
 
 _FOLDED = np.arange(256, dtype=np.uint32)
 _FOLDED[65:91] += 32
@@ -75,10 +82,14 @@ class LanguageModel:
     languages: tuple[str, ...]
     weights: np.ndarray
     bias: np.ndarray
+    fits: np.ndarray
     reject_below: float
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability of each language, a row for each text."""
+    def scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each language and the fit with it, a row for each text."""
+        return _softmax(self._means(texts, self.weights) + self.bias), self._means(texts, self.fits)
+
+    def _means(self, texts: pa.Array, weights: np.ndarray) -> np.ndarray:
         found = np.zeros((len(texts), len(self.languages)))
         for row, data, offsets in text_slices(texts):
             own = np.flatnonzero(np.diff(offsets))
@@ -88,9 +99,9 @@ class LanguageModel:
                     buckets = _buckets(data, offsets, width)
                     runs += np.maximum(np.diff(offsets)[own] - width + 1, 0)
                     for k in range(len(self.languages)):
-                        total[:, k] += np.add.reduceat(self.weights[k][buckets], offsets[:-1][own])
+                        total[:, k] += np.add.reduceat(weights[k][buckets], offsets[:-1][own])
             found[row + own] = total / np.maximum(runs, 1)[:, None]
-        return _softmax(found + self.bias)
+        return found
 
 
 def train(texts: list[str], labels: list[str], seed: int = 1) -> LanguageModel:
@@ -124,14 +135,40 @@ def train(texts: list[str], labels: list[str], seed: int = 1) -> LanguageModel:
         return -np.log(np.maximum(right, 1e-9)).mean()
 
     sharpness = min(np.geomspace(0.1, 10, 41), key=loss)
-    # Half of the lowest score that a held-back document got.
-    lowest = _softmax(logits * sharpness).max(axis=1).min() / 2
-    columns = np.vstack([weights, np.zeros(len(languages), np.float32)]).T * sharpness
+    none = np.zeros(len(languages), np.float32)
+    columns = np.vstack([weights, none]).T * sharpness
+    fits = _fits(x[learned], y[learned], len(languages))
+    lowest = _least_fit([texts[k] for k in held], x[held], y[held], fits, chance)
     return LanguageModel(
-        languages, np.ascontiguousarray(columns, np.float32), bias * sharpness, float(lowest)
+        languages,
+        np.ascontiguousarray(columns, np.float32),
+        bias * sharpness,
+        np.ascontiguousarray(np.vstack([fits, none]).T, np.float32),
+        lowest,
     )
 
 
+def _fits(x: np.ndarray, y: np.ndarray, n: int) -> np.ndarray:
+    """How much likelier each bucket is in each language than if all were alike."""
+    usual = [x[y == k].mean(axis=0) if (y == k).any() else x.mean(axis=0) for k in range(n)]
+    return np.log((np.array(usual).T * BUCKETS + SMOOTHING) / (1 + SMOOTHING))
+
+
+def _least_fit(texts: list[str], x: np.ndarray, y: np.ndarray, fits: np.ndarray, chance: np.random.Generator) -> float:
+    """The fit that best divides texts in a known language from others."""
+    every, rows = x @ fits, np.arange(len(y))
+    own = every[rows, y]
+    every[rows, y] = -np.inf
+    shuffled = features(["".join(chance.permutation(list(t))) if t else t for t in (t[:2000] for t in texts)]) @ fits
+    others = np.append(shuffled.max(axis=1), every.max(axis=1) if fits.shape[1] > 1 else [])
+    own, others = np.sort(own), np.sort(others)
+    places = np.unique(np.append(own, others))
+    places = np.append(places[0] - 1, (places[1:] + places[:-1]) / 2)
+    lost = np.searchsorted(own, places) / len(own)
+    kept = 1 - np.searchsorted(others, places) / len(others)
+    return float(places[np.argmin(lost + kept)])
+
+
 def train_on(documents: DataFrame) -> LanguageModel | None:
     """Learn from ``text`` and ``lang`` of a sample with up to as many texts of each language,
     drawn by a hash of the text wherever they stand; None if no document has both."""
@@ -150,19 +187,19 @@ def train_on(documents: DataFrame) -> LanguageModel | None:
 
 
 def predicted_language(model: LanguageModel | None, text: Column | str) -> Column:
-    """A struct of ``lang`` and ``score`` for the text in a column."""
+    """A struct of ``lang``, ``score`` and ``fit`` for the text in a column."""
     text = F.col(text) if isinstance(text, str) else text
-    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
+    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("fit"))
     if model is None:
         return unknown
 
-    @F.arrow_udf("struct<lang: string, score: double>")
+    @F.arrow_udf("struct<lang: string, score: double, fit: double>")
     def predict(texts: pa.Array) -> pa.Array:
-        scores = model.scores(texts)
-        best = scores.argmax(axis=1)
+        scores, fits = model.scores(texts)
+        best, rows = scores.argmax(axis=1), np.arange(len(scores))
         names = pa.array(np.array(model.languages, object)[best], pa.string())
         return pa.StructArray.from_arrays(
-            [names, pa.array(scores[np.arange(len(best)), best])], ["lang", "score"]
+            [names, pa.array(scores[rows, best]), pa.array(fits[rows, best])], ["lang", "score", "fit"]
         )
 
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), predict(text)).otherwise(unknown)

@@ -31,13 +31,15 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in one of the languages that the labelled ones are in."""
+    """Documents whose text is in one of the languages that the labelled ones are in; all, if
+    none has a label."""
     model = train_on(docs)
+    if model is None:
+        return docs
     found = predicted_language(model, "text")
-    lowest = model.reject_below if model else 0.0
     return (
         docs.withColumn("__language", found)
-        .where((F.col("__language.lang") != UNKNOWN) & (F.col("__language.score") >= lowest))
+        .where((F.col("__language.lang") != UNKNOWN) & (F.col("__language.fit") >= model.reject_below))
         .drop("__language")
     )
 

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -21,3 +23,9 @@ def test_no_rows(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, odd_dir).count() == 0
+
+
+def test_without_labels_all_documents_stay(spark, odd_dir):
+    docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.in_known_language(spark, unlabelled, odd_dir).count() == docs.count()

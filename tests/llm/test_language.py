@@ -52,3 +52,18 @@ def test_every_language_is_learned_wherever_its_rows_stand(spark):
     ]
     model = train_on(spark.createDataFrame(rows, "lang STRING, text STRING").coalesce(1))
     assert model.languages == tuple(sorted({lang for lang, _ in rows}))
+
+
+def test_texts_in_no_learned_language_do_not_fit(spark, texts):
+    known = [(lang, text) for lang, text in texts if lang != "de"]
+    model = train_on(spark.createDataFrame(known, "lang STRING, text STRING"))
+    # The last text is gibberish, made up for the test.
+    others = [text for lang, text in texts if lang == "de"] + ["xq zvkj wqpx jjkz vvxq kqzw pzxj qqwv"]
+
+    def rejected(rows):
+        table = spark.createDataFrame([(t,) for t in rows], "text STRING")
+        found = table.select(predicted_language(model, "text").alias("f")).collect()
+        return sum(r.f.fit < model.reject_below for r in found) / len(found)
+
+    assert rejected(others) >= 0.95 and rejected(others[-1:]) == 1
+    assert rejected([text for _, text in known]) <= 0.05
