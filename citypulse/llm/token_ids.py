@@ -6,11 +6,13 @@ supported kinds of tokenizer (byte-level BPE and BPE with word ends) always
 begin a new piece: before white space that follows a visible character, and
 before ASCII punctuation that follows a letter.  No pattern of theirs matches
 across such a place, so the ids of the parts, put behind one another, are the
-ids of the whole text.
+ids of the whole text.  Names of added tokens, such as ``<|endoftext|>``, are
+parts of their own, as the library takes them out before anything else.
 """
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -85,19 +87,36 @@ class PartEncoder:
 
 class TokenEncoder(PartEncoder):
     """Encodes with one tokenizer, given as the content of its file, and puts an end id
-    behind each text.  Names of special tokens in a text are ordinary text."""
+    behind each text.  Names of added tokens in a text get those tokens' ids."""
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        normalized = self._tokenizer.normalizer is not None
+        if any(t.single_word or t.lstrip or t.rstrip or (t.normalized and normalized) for t in added):
+            raise ValueError("added tokens that depend on the text around them are not supported")
+        # Of names that begin at one place, the longest counts.
+        names = sorted((t.content.encode() for t in added), key=len, reverse=True)
+        self._names = re.compile(b"|".join(map(re.escape, names))) if names else None
 
     @property
     def vocabulary_size(self) -> int:
         return self._tokenizer.get_vocab_size()
 
     def part_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        return part_starts(data, offsets)
+        starts = part_starts(data, offsets)
+        if self._names is None:
+            return starts
+        raw = data.tobytes()
+        spans = [m.span() for a, b in zip(offsets.tolist(), offsets[1:].tolist()) for m in self._names.finditer(raw, a, b)]
+        if not spans:
+            return starts
+        begins, ends = np.array(spans).T
+        before = np.searchsorted(begins, starts, side="right") - 1
+        within = (before >= 0) & (starts < ends[before])
+        found = np.unique(np.concatenate([starts[~within], begins, ends]))
+        return found[found < len(data)]
 
     def encode_parts(self, parts: list[bytes]) -> list[list[int]]:
         texts = [p.decode("utf-8", "replace") for p in parts]

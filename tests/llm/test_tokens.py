@@ -21,7 +21,7 @@ from citypulse.llm.token_ids import encoder
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 PARTS = ["don't", "'S", "'", " ", "  ", "\n", "\u00a0", "é", "e", "\u0301", "×", "÷", ".", "1", "ß", "Σ", "ς",
-         "İ", "\u2003", "\x1c", "\x85", "漢", "<|endoftext|>", "Ab", "🙂", "\r\n", "\t", "-", "À"]
+         "İ", "\u2003", "\x1c", "\x85", "漢", "<|endoftext|>", "<|startoftext|>", "<|endof", "text|>", "Ab", "🙂", "\r\n", "\t", "-", "À"]
 
 
 def path(name: str) -> str:
@@ -29,9 +29,7 @@ def path(name: str) -> str:
 
 
 def whole(name: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(path(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(path(name))
 
 
 @pytest.mark.parametrize("name", FILES)
@@ -110,3 +108,13 @@ def test_random_lengths_fill_their_sequences(spark):
     bins = evolve(supply, [], 1024, seed=1)
     assert np.array_equal(np.bincount([n for b in bins for n in b], minlength=1025), supply)
     assert len(bins) <= 1.03 * (supply @ np.arange(1025)) / 1024
+
+
+def test_names_of_added_tokens_get_their_ids():
+    with open(path(FILES[0]), encoding="utf-8") as file:
+        encode = encoder(file.read()).encode_with_end
+    # The second and third text only hold a name together.
+    texts = ["The end.<|endoftext|>Next one", "The <|endof", "text|>"]
+    (_, data, offsets), = text_slices(pa.array(texts, pa.string()))
+    ids, at = encode(data, offsets, 2)
+    assert at[1] == 7 and ids.tolist().count(50256) == 1
