@@ -25,6 +25,8 @@ from citypulse.llm.packing import pack_documents
 from citypulse.llm.passages import without_repeated_passages
 from citypulse.llm.pieces import decoded, encode_pieces
 from citypulse.llm.shared_strings import without_repeated_strings
+from citypulse.llm.source_divergence import source_divergence
+from citypulse.llm.token_counts import token_count
 from citypulse.llm.token_files import read_token_files, write_token_files
 from citypulse.plans.scratch import run_folder
 
@@ -129,3 +131,16 @@ def strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     left = without_repeated_strings(_table(spark, tables_dir, "documents"), width=400)
     digest = F.sha2(F.coalesce("kept", F.lit("").cast("binary")), 256).alias("kept_sha256")
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", digest)
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and which words set each apart."""
+    return source_divergence(_table(spark, tables_dir, "documents"), min_documents=30, top_terms=50)
+
+
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of tokens of every document, and whether it is too long for 2048 of them."""
+    tokens = token_count("text", _tokenizer("word_bpe_49k.json")).alias("n_tokens")
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_bytes")
+    counted = _table(spark, tables_dir, "documents").select("doc_id", size, tokens)
+    return counted.withColumn("over_limit", F.col("n_tokens") > 2048)

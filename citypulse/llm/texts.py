@@ -47,10 +47,13 @@ def text_slices(
         first = last
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(
+    data: np.ndarray, offsets: np.ndarray, between: np.ndarray = WHITE_SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words, and for each text the number of words before it
-    (one more than texts).  No word reaches from one text into the next."""
-    inside = ~WHITE_SPACE[data]
+    (one more than texts).  No word reaches from one text into the next.  ``between`` is
+    true for the bytes that are part of no word."""
+    inside = ~between[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     ends = np.zeros(len(data) + 1, bool)
