@@ -9,6 +9,9 @@ repeated rows all stay, so every filter is idempotent.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +26,29 @@ def sensor_is_valid(rules: ValidationRules = DEFAULT_RULES.validation) -> Column
     )
 
 
+def weather_column_rules(rules: ValidationRules = DEFAULT_RULES.validation) -> dict[str, Column]:
+    """What each measure of a reading must keep to."""
+    return {
+        "temperature": F.col("temperature").between(*rules.temperature_range),
+        "humidity": F.col("humidity").between(*rules.humidity_range),
+        "pressure": F.col("pressure") > rules.pressure_floor,
+    }
+
+
+def traffic_column_rules(rules: ValidationRules = DEFAULT_RULES.validation) -> dict[str, Column]:
+    """What each measure of a traffic event must keep to."""
+    return {
+        "vehicle_count": F.col("vehicle_count") >= rules.min_vehicle_count,
+        "avg_speed": F.col("avg_speed").between(*rules.speed_range),
+    }
+
+
 def weather_is_valid(rules: ValidationRules = DEFAULT_RULES.validation) -> Column:
-    return (
-        F.col("temperature").between(*rules.temperature_range)
-        & F.col("humidity").between(*rules.humidity_range)
-        & (F.col("pressure") > rules.pressure_floor)
-    )
+    return reduce(and_, weather_column_rules(rules).values())
 
 
 def traffic_is_valid(rules: ValidationRules = DEFAULT_RULES.validation) -> Column:
-    return (F.col("vehicle_count") >= rules.min_vehicle_count) & F.col("avg_speed").between(
-        *rules.speed_range
-    )
+    return reduce(and_, traffic_column_rules(rules).values())
 
 
 def zone_is_valid(rules: ValidationRules = DEFAULT_RULES.validation) -> Column:

@@ -8,6 +8,7 @@ under the session's shared checkpoint folder and return what they read back).
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,10 @@ from citypulse import schemas
 from citypulse.functions import metrics as fm
 from citypulse.functions.stamps import stamp_hour
 from citypulse.operators import alerts as alert_ops
-from citypulse.operators import diagnostics, enrich, quality, rollups
+from citypulse.operators import diagnostics, enrich, expectations, quality, replacements, rollups, weather_traffic
+from citypulse.operators.episodes import alert_episodes as merge_into_episodes
 from citypulse.operators.joins import row_count_at_most
-from citypulse.plans import batch_job, scratch
+from citypulse.plans import batch_job, fact_cleaning, scratch
 from citypulse.plans.tables import CityTables
 from citypulse.sources import readers, writers
 from citypulse.streaming import jobs as streaming
@@ -249,6 +251,11 @@ def latest_alert_per_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alert_ops.latest_alert_per_sensor(_alerts_exact(_tables(spark, tables_dir)))
 
 
+def alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-fact alerts of a sensor that follow within an hour, merged into episodes."""
+    return merge_into_episodes(_alerts_exact(_tables(spark, tables_dir)))
+
+
 # --- daily indicators and profiles -----------------------------------------
 
 
@@ -506,3 +513,46 @@ def sensor_uptime_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per valid sensor and day: minutes with a valid reading and their share of the day."""
     t = _tables(spark, tables_dir)
     return diagnostics.sensor_uptime_daily(t.sensors_valid, t.weather_valid)
+
+
+def rain_impact_on_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic per zone in rain and in dry weather, in rush hours and outside them."""
+    t = _tables(spark, tables_dir)
+    return weather_traffic.rain_impact_on_traffic(t.sensors_valid, t.weather_valid, t.traffic_valid, t.rules)
+
+
+def zone_density_per_km2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily readings and vehicles per km² of each zone."""
+    t = _tables(spark, tables_dir)
+    return weather_traffic.zone_density_per_km2(*t.validated(), t.rules)
+
+
+def replacement_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each sensor that is down, the nearest working one of its type."""
+    return replacements.replacement_sensors(_tables(spark, tables_dir).sensors_valid)
+
+
+# --- learned from past weeks -------------------------------------------------
+
+
+def forecast_zone_traffic(
+    spark: SparkSession, tables_dir: str, first_day: dt.date = dt.date(2025, 4, 21)
+) -> DataFrame:
+    """Vehicles of each zone and hour in the week from ``first_day`` on, as forecast before it."""
+    t = _tables(spark, tables_dir)
+    return expectations.forecast_zone_traffic(t.sensors_valid, t.traffic_valid, first_day, rules=t.rules)
+
+
+def unexpected_slowdowns(
+    spark: SparkSession, tables_dir: str, since: dt.datetime = dt.datetime(2025, 4, 21)
+) -> DataFrame:
+    """Events from ``since`` on with the speed that is usual for their volume."""
+    return expectations.expected_speeds(_tables(spark, tables_dir).traffic_valid, since)
+
+
+# --- keeping feeds clean -------------------------------------------------------
+
+
+def clean_fact_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both fact feeds split into clean and rejected facts; the written report on each fact."""
+    return fact_cleaning.clean_fact_feeds(spark, _tables(spark, tables_dir), scratch.run_folder(spark, "cleaning"))

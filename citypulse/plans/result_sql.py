@@ -385,6 +385,55 @@ SELECT sensor_id, date, count(DISTINCT substr(timestamp, 9, 4)) AS minutes_repor
 FROM wv WHERE event_ts IS NOT NULL AND sensor_id IN (SELECT sensor_id FROM sv)
 GROUP BY sensor_id, date"""
 
+# --- cleaning, episodes, weather and size ------------------------------------
+
+_KNOWN = "sensor_id IN (SELECT sensor_id FROM sv)"
+CLEANED_FACTS = f"""WITH {_RAW},
+wd AS (SELECT *, count(*) OVER (PARTITION BY reading_id) AS copies FROM w_raw
+       QUALIFY row_number() OVER (PARTITION BY reading_id) = 1),
+td AS (SELECT *, count(*) OVER (PARTITION BY event_id) AS copies FROM t_raw
+       QUALIFY row_number() OVER (PARTITION BY event_id) = 1)
+SELECT 'weather' AS source, reading_id AS record_id, date, copies,
+  nullif(concat_ws(',', CASE WHEN NOT {_KNOWN} THEN 'sensor_id' END,
+    CASE WHEN (temperature BETWEEN -50 AND 60) IS NOT TRUE THEN 'temperature' END,
+    CASE WHEN (humidity BETWEEN 0 AND 100) IS NOT TRUE THEN 'humidity' END,
+    CASE WHEN (pressure > 800) IS NOT TRUE THEN 'pressure' END), '') AS failed_columns
+FROM wd
+UNION ALL
+SELECT 'traffic', event_id, date, copies,
+  nullif(concat_ws(',', CASE WHEN NOT {_KNOWN} THEN 'sensor_id' END,
+    CASE WHEN (vehicle_count >= 0) IS NOT TRUE THEN 'vehicle_count' END,
+    CASE WHEN (avg_speed BETWEEN 0 AND 200) IS NOT TRUE THEN 'avg_speed' END), '')
+FROM td"""
+
+ALERT_EPISODES = _ALERTS_EXACT_WITH + """,
+timed AS (SELECT *, CASE WHEN event_ts > lag(event_ts) OVER o + INTERVAL 60 MINUTE THEN 1 ELSE 0 END AS starts
+          FROM ax WHERE event_ts IS NOT NULL WINDOW o AS (PARTITION BY sensor_id, alert_type ORDER BY event_ts)),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY sensor_id, alert_type ORDER BY event_ts) AS n FROM timed)
+SELECT sensor_id, alert_type, min(event_ts) AS start_ts, max(event_ts) AS end_ts,
+       count(DISTINCT reading_id) + count(DISTINCT event_id) AS facts
+FROM numbered GROUP BY sensor_id, alert_type, n"""
+
+_PLACES = "places AS (SELECT DISTINCT sensor_id, zone_id FROM sv WHERE zone_id IS NOT NULL)"
+RAIN_IMPACT_ON_TRAFFIC = f"""WITH {_RAW}, {_PLACES},
+r AS (SELECT zone_id, event_ts, arg_min(struct_pack(v := rainfall), reading_id).v AS rainfall
+      FROM wv JOIN places USING (sensor_id) WHERE event_ts IS NOT NULL GROUP BY ALL),
+e AS (SELECT t.*, zone_id FROM tv t JOIN places USING (sensor_id) WHERE event_ts IS NOT NULL)
+SELECT e.zone_id, CASE WHEN hour(e.event_ts) BETWEEN 7 AND 9 OR hour(e.event_ts) BETWEEN 17 AND 19 THEN 1 ELSE 0 END AS is_peak_hour,
+  CASE WHEN rainfall IS NULL OR isnan(rainfall) OR r.event_ts < e.event_ts - INTERVAL 60 MINUTE THEN 'UNKNOWN'
+       WHEN rainfall > 0 THEN 'RAIN' ELSE 'DRY' END AS weather,
+  count(*) AS events, CAST(sum(vehicle_count) AS BIGINT) AS vehicles_total, avg(avg_speed) AS avg_speed
+FROM e ASOF LEFT JOIN r ON e.zone_id = r.zone_id AND e.event_ts >= r.event_ts GROUP BY 1, 2, 3"""
+
+ZONE_DENSITY_PER_KM2 = f"""WITH {_RAW}, {_PLACES},
+areas AS (SELECT zone_id, max(area_km2) AS area_km2 FROM zv WHERE NOT isnan(area_km2) GROUP BY zone_id),
+f AS (SELECT sensor_id, date, 1 AS reading, 0 AS vehicles FROM wv UNION ALL SELECT sensor_id, date, 0, vehicle_count FROM tv),
+d AS (SELECT zone_id, date, CAST(sum(reading) AS BIGINT) AS readings, CAST(sum(vehicles) AS BIGINT) AS vehicles_total
+      FROM f JOIN places USING (sensor_id) WHERE date IS NOT NULL GROUP BY ALL)
+SELECT zone_id, date, area_km2, readings, vehicles_total, readings / area_km2 AS readings_per_km2,
+       vehicles_total / area_km2 AS vehicles_per_km2
+FROM d JOIN areas USING (zone_id)"""
+
 # --- sources ---------------------------------------------------------------
 
 TRAFFIC_WITH_STAMPS = f"WITH {_RAW} SELECT * FROM t_raw"
@@ -460,6 +509,10 @@ BY_QUERY = {
     "zone_incident_hotspots": ZONE_INCIDENT_HOTSPOTS,
     "zone_weather_extremes": ZONE_WEATHER_EXTREMES,
     "sensor_uptime_daily": SENSOR_UPTIME_DAILY,
+    "clean_fact_feeds": CLEANED_FACTS,
+    "alert_episodes": ALERT_EPISODES,
+    "rain_impact_on_traffic": RAIN_IMPACT_ON_TRAFFIC,
+    "zone_density_per_km2": ZONE_DENSITY_PER_KM2,
     "read_traffic_parquet": TRAFFIC_WITH_STAMPS,
     "write_parquet": ALERTS_AS_WRITTEN,
     "write_json": ALERTS_AS_WRITTEN,
