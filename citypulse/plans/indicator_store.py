@@ -10,7 +10,7 @@ The store is a folder with two parts:
 A delivery names the days that it touches.  Only these are computed anew, from the facts of those
 days alone, and only their folders are replaced; the files of all other days stay as they are.
 A delivery that is taken in again replaces its own facts, so nothing changes.  If a run fails half
-way, taking in the delivery again completes it.
+way, taking in the delivery again completes it (but for days that a mended one no longer has).
 """
 
 from __future__ import annotations

@@ -25,6 +25,7 @@ from citypulse.plans import batch_job, fact_cleaning, scratch
 from citypulse.plans.tables import CityTables
 from citypulse.sources import readers, writers
 from citypulse.streaming import jobs as streaming
+from citypulse.streaming import sensor_status
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> CityTables:
@@ -496,6 +497,26 @@ def stream_zone_alert_windows(
     )
 
 
+def stream_sensor_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensors that fell silent for more than a day, kept current by a stream; the silences now."""
+    t, weather, traffic = _stream_inputs(spark, tables_dir)
+    out, chk = _stream_folders(spark, "stream-outages")
+    streaming.run_available(
+        sensor_status.stream_reporting_times(weather, traffic, t.sensors_valid, out, chk, t.rules)
+    )
+    return sensor_status.sensor_outages(spark, out)
+
+
+def stream_sensor_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last known values of every sensor, kept current by a stream; the values now."""
+    t, weather, traffic = _stream_inputs(spark, tables_dir)
+    out, chk = _stream_folders(spark, "stream-state")
+    streaming.run_available(
+        sensor_status.stream_sensor_state(weather, traffic, t.sensors_valid, out, chk, t.rules)
+    )
+    return sensor_status.sensor_state(spark, out)
+
+
 # --- further reports -------------------------------------------------------
 
 

@@ -434,6 +434,23 @@ SELECT zone_id, date, area_km2, readings, vehicles_total, readings / area_km2 AS
        vehicles_total / area_km2 AS vehicles_per_km2
 FROM d JOIN areas USING (zone_id)"""
 
+_TIMED = """
+fact_times AS (SELECT DISTINCT sensor_id, event_ts FROM (SELECT sensor_id, event_ts FROM wv UNION ALL SELECT sensor_id, event_ts FROM tv)
+               WHERE event_ts IS NOT NULL AND sensor_id IN (SELECT sensor_id FROM sv))"""
+SENSOR_OUTAGES = f"""WITH {_RAW}, {_TIMED.strip()},
+n AS (SELECT *, lead(event_ts) OVER (PARTITION BY sensor_id ORDER BY event_ts) AS following FROM fact_times)
+SELECT sensor_id, event_ts AS silent_from, following AS silent_until FROM n
+WHERE coalesce(following, (SELECT max(event_ts) FROM fact_times)) > event_ts + INTERVAL 24 HOUR"""
+
+LAST_KNOWN_VALUES = f"""WITH {_RAW}, {_TIMED.strip()},
+w AS (SELECT * FROM wv WHERE event_ts IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY event_ts DESC, reading_id) = 1),
+t AS (SELECT * FROM tv WHERE event_ts IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY event_ts DESC, event_id) = 1)
+SELECT s.sensor_id, reading_id, w.event_ts, temperature, humidity, pressure, wind_speed, rainfall, event_id,
+       t.event_ts AS traffic_event_ts, vehicle_count, avg_speed, traffic_density, incident_type
+FROM (SELECT DISTINCT sensor_id FROM fact_times) s LEFT JOIN w USING (sensor_id) LEFT JOIN t USING (sensor_id)"""
+
 # --- sources ---------------------------------------------------------------
 
 TRAFFIC_WITH_STAMPS = f"WITH {_RAW} SELECT * FROM t_raw"
@@ -513,6 +530,8 @@ BY_QUERY = {
     "alert_episodes": ALERT_EPISODES,
     "rain_impact_on_traffic": RAIN_IMPACT_ON_TRAFFIC,
     "zone_density_per_km2": ZONE_DENSITY_PER_KM2,
+    "stream_sensor_outages": SENSOR_OUTAGES,
+    "stream_sensor_state": LAST_KNOWN_VALUES,
     "read_traffic_parquet": TRAFFIC_WITH_STAMPS,
     "write_parquet": ALERTS_AS_WRITTEN,
     "write_json": ALERTS_AS_WRITTEN,

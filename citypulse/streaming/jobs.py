@@ -56,10 +56,12 @@ STREAM_ENRICHED_COLUMNS = [
 STREAM_ALERT_COLUMNS = [*STREAM_ENRICHED_COLUMNS, "alert_type"]
 
 
-def feed_path(path: str) -> str:
+def feed_path(spark: SparkSession, path: str) -> str:
     """A path a file stream source accepts: a feed folder as is, a single file as a
-    glob that matches exactly that file."""
-    if os.path.isfile(path):
+    glob that matches exactly that file.  Spark's own file listing tells which it is, so
+    the feed may lie in any store that Spark reads."""
+    files = spark.read.schema("_ INT").parquet(path).inputFiles()
+    if len(files) == 1 and os.path.basename(files[0]) == os.path.basename(path):
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
@@ -71,7 +73,7 @@ def read_feed(
     reader = spark.readStream.schema(schema).option("latestFirst", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return with_event_time(reader.parquet(feed_path(path)))
+    return with_event_time(reader.parquet(feed_path(spark, path)))
 
 
 def valid_fact_stream(
@@ -184,7 +186,7 @@ def stream_alerts(
 # --- running aggregates ----------------------------------------------------
 
 
-def _upsert_batches(output: str, enrich_batch=None):
+def upsert_batches(output: str, enrich_batch=None):
     """``foreachBatch`` writer: each batch's updated rows to ``output/batch_id=<n>``.
 
     Overwriting the batch's own folder makes a replayed batch idempotent.
@@ -257,7 +259,7 @@ def stream_zone_daily_aggregates(
     writer = (
         running.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_batches(output, attach_counts))
+        .foreachBatch(upsert_batches(output, attach_counts))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -313,7 +315,7 @@ def stream_zone_alert_windows(
     writer = (
         windowed.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_batches(output))
+        .foreachBatch(upsert_batches(output))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
