@@ -12,7 +12,9 @@ parts of their own, as the library takes them out before anything else.
 
 from __future__ import annotations
 
+import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -21,8 +23,8 @@ from tokenizers import Tokenizer
 
 from citypulse.llm.texts import WHITE_SPACE
 
-#: Parts whose ids a task remembers; then it starts afresh, which changes no result.
-REMEMBERED = 300_000
+#: Parts whose ids a worker surely remembers since it last saw them, and at most half of all.
+REMEMBERED = 250_000
 #: Bytes of text to encode at once; more than elsewhere, as words repeat within them.
 ENCODED_BYTES = 800_000
 
@@ -51,11 +53,12 @@ class PartEncoder:
 
     def __init__(self) -> None:
         self._known: dict[bytes, bytes] = {}
+        self._before: dict[bytes, bytes] = {}
 
     def part_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         raise NotImplementedError
 
-    def encode_parts(self, parts: list[bytes]) -> list[np.ndarray | list[int]]:
+    def encode_parts(self, parts: list[bytes]) -> list[list[int]]:
         raise NotImplementedError
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +68,9 @@ class PartEncoder:
         parts = pa.Array.from_buffers(
             pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)]
         ).dictionary_encode()
-        encoded = self._encoded(parts.dictionary.to_pylist())
+        _, places, content = parts.dictionary.buffers()
+        raw, ends = content.to_pybytes(), np.frombuffer(places, np.int64)[: len(parts.dictionary) + 1].tolist()
+        encoded = self._encoded([raw[a:b] for a, b in zip(ends, ends[1:])])
         flat = np.frombuffer(b"".join(encoded), "<u4")
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         codes = parts.indices.to_numpy(zero_copy_only=False)
@@ -76,13 +81,21 @@ class PartEncoder:
         return ids, np.append(0, ends)[np.searchsorted(starts, offsets)]
 
     def _encoded(self, parts: list[bytes]) -> list[bytes]:
-        if len(self._known) > REMEMBERED:
-            self._known = {}
-        known = self._known
-        new = [p for p in parts if p not in known]
-        for part, ids in zip(new, self.encode_parts(new), strict=True):
-            known[part] = np.array(ids, "<u4").tobytes()
-        return [known[p] for p in parts]
+        if len(self._known) > REMEMBERED:  # those not seen since the last time are forgotten
+            self._known, self._before = {}, self._known
+        known, before = self._known, self._before
+        found = [known.get(p) for p in parts]
+        new = []
+        for k, ids in enumerate(found):
+            if ids is None:
+                ids = before.get(parts[k])
+                if ids is None:
+                    new.append(k)
+                else:
+                    known[parts[k]] = found[k] = ids
+        for k, ids in zip(new, self.encode_parts([parts[k] for k in new]), strict=True):
+            known[parts[k]] = found[k] = array("I", ids).tobytes()
+        return found
 
 
 class TokenEncoder(PartEncoder):
@@ -91,6 +104,8 @@ class TokenEncoder(PartEncoder):
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
+        # Spark runs a task on every core; threads of the library's own would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         added = self._tokenizer.get_added_tokens_decoder().values()
         normalized = self._tokenizer.normalizer is not None
