@@ -45,6 +45,8 @@ def text_slices(
         last = min(max(last, first + 1), n)
         yield first, everything[at[first] : at[last]], at[first : last + 1] - at[first]
         first = last
+    # Arrow keeps what it has freed, and a worker process lives on after its task.
+    pa.default_memory_pool().release_unused()
 
 
 def word_bounds(
