@@ -15,7 +15,12 @@ The classifier is trained with numpy on the notices, with words added around the
 most ``SAMPLE_ROWS`` lines of the corpus that have a notice's words but aren't part of one,
 which make the class of unknown text.
 
-``SPDX-License-Identifier`` tags name their licences exactly, and have score 1.
+So that licences without a notice here aren't taken for their neighbours, the unknown class is
+also trained and calibrated on the notices with other names in place of the licence's own.
+What a text says it is *not* licensed under is no notice.
+
+``SPDX-License-Identifier`` tags name their licences exactly, and have score 1.  A licence
+without a family here is reported by its identifier.
 
 Scoring uses DataFrame functions only.  Texts that hold none of ``MARKS``, of which every
 candidate has one, are passed over before they are taken apart.
@@ -27,6 +32,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -51,6 +57,15 @@ def _gnu(name: str, version: str, opening: str) -> list[str]:
     ]
 
 
+def _creative_commons(code: str, name: str) -> list[str]:
+    # A longer code needs longer words beside it, for MARKS to find one.
+    return [
+        f"{'This work is licensed' if code.count('-') > 1 else 'Licensed'} under CC {code} 4.0.",
+        f"This work is licensed under a Creative Commons {name} 4.0 International License.",
+        f"Creative Commons {name} 4.0 International Public License",
+    ]
+
+
 #: Notices by licence family, of at most 64 words each.
 NOTICES = {
     "AGPL": [
@@ -71,27 +86,23 @@ NOTICES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met:",
     ],
-    "CC BY": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-        "Creative Commons Attribution 4.0 International Public License",
-    ],
-    "CC BY-NC": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-        "Creative Commons Attribution-NonCommercial 4.0 International Public License",
-    ],
-    "CC BY-SA": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-        "Creative Commons Attribution-ShareAlike 4.0 International Public License",
-    ],
+    "CC BY": _creative_commons("BY", "Attribution"),
+    "CC BY-NC": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC BY-NC-ND": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    "CC BY-NC-SA": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC BY-ND": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC BY-SA": _creative_commons("BY-SA", "Attribution-ShareAlike"),
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
         "Licensed under the GPL version 2 or later.",
         *_gnu("", "3", "Version 3, 29 June 2007"),
         "GNU General Public License Version 2, June 1991",
     ],
+    "ISC": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
     "LGPL": [
         "This work is licensed under the GNU Lesser General Public License, version 3.",
         "Licensed under the LGPL version 2.1 or later.",
@@ -112,10 +123,12 @@ NOTICES = {
         "Mozilla Public License Version 2.0",
     ],
 }
-#: How the identifiers of each family begin in tags; of several that fit, the longest counts.
-TAGS = {
-    "agpl-": "AGPL", "apache-": "Apache", "bsd-": "BSD", "cc-by-": "CC BY", "cc-by-nc-": "CC BY-NC",
-    "cc-by-sa-": "CC BY-SA", "gpl-": "GPL", "lgpl-": "LGPL", "mit": "MIT", "mpl-": "MPL",
+_VERSION, _GNU_VERSION = r"-[0-9.]+", r"-[0-9.]+(\+|-only|-or-later)?"
+#: The identifiers of each family in tags, in lower case.
+IDENTIFIERS = {
+    "AGPL": "agpl" + _GNU_VERSION, "Apache": "apache" + _VERSION, "BSD": "bsd-[0-9]-clause",
+    **{name: name.lower().replace(" ", "-") + _VERSION for name in NOTICES if name.startswith("CC ")},
+    "GPL": "gpl" + _GNU_VERSION, "ISC": "isc", "LGPL": "lgpl" + _GNU_VERSION, "MIT": "mit", "MPL": "mpl" + _VERSION,
 }
 TAG = "SPDX-License-Identifier:"
 UNKNOWN = "unknown"
@@ -124,6 +137,10 @@ SAMPLE_ROWS = 2000
 CONFIRMED_SHARE = 0.7
 #: Words that may be missing or added before a pair of a notice.
 SLACK = 8
+#: What turns a notice into its opposite.
+DENIED = r"\b(not|never|no longer) (be )?(available|covered|distributed|governed|licensed|released|subject|under)\b"
+#: A word in the notices of so few families belongs to a licence's name or terms.
+OWN_WORD_FAMILIES = 6
 
 
 def _words(text: str) -> list[str]:
@@ -183,6 +200,17 @@ def train(unknown: list[str], seed: int = 1) -> LicenseModel:
             words = chance.choice(own).split()
             around = [chance.choices(extra, k=chance.choice((0, 0, 4, 12))) for _ in range(2)]
             examples.append((" ".join([*around[0], *words, *around[1]]), k))
+    # Notices of other licences: the same words around another name.
+    used = Counter(w for own in NOTICES.values() for w in {w for n in own for w in _words(n)})
+    names = [w for w in extra if w not in used] or ["other"]
+    for own in NOTICES.values():
+        for notice in own:
+            words = _words(notice)
+            named = [w for w in words if used[w] <= OWN_WORD_FAMILIES and not w.isdigit()]
+            if len(named) < len(words) / 2:
+                for _ in range(12):
+                    other = {w: chance.choice(names) for w in named}
+                    examples.append((" ".join(other.get(w, w) for w in words), len(NOTICES)))
     # Words of notices in another order are no notice.
     every = " ".join(n for own in NOTICES.values() for n in own).split()
     examples += [(" ".join(chance.choices(every, k=chance.randint(1, 12))), len(NOTICES)) for _ in range(300)]
@@ -237,7 +265,9 @@ def train_on(documents: DataFrame) -> LicenseModel:
             len(pairs & n) < CONFIRMED_SHARE * len(n) for n in notices
         )
 
-    sample = {r.line for r in lines.limit(SAMPLE_ROWS).collect()}
+    # The smallest hashes, so that the sample doesn't depend on where rows stand.
+    drawn = lines.distinct().orderBy(F.xxhash64("line"), "line").limit(SAMPLE_ROWS)
+    sample = {r.line for r in drawn.collect()}
     return train(sorted(" ".join(_words(line)) for line in sample if apart(line)))
 
 
@@ -315,6 +345,9 @@ def _stretches(texts: DataFrame, candidates: DataFrame) -> DataFrame:
                 c["last"].alias("last"),
                 _line_of(c["begin"], text["counts"]).alias("paragraph"),
                 F.slice(text["words"], c["first"] + 1, c["last"] - c["first"] + 1).alias("words"),
+                F.array_join(
+                    F.slice(text["words"], F.greatest(c["begin"] - 1, F.lit(1)), c["last"] - c["begin"] + 3), " "
+                ).rlike(DENIED).alias("denied"),
             ),
         )
 
@@ -323,24 +356,28 @@ def _stretches(texts: DataFrame, candidates: DataFrame) -> DataFrame:
         texts.join(broadcast_if_small(settled(own)), ["doc_id", "version"])
         .select("doc_id", "version", F.explode(_once(text, cut)).alias("c"))
         .select("doc_id", "version", "c.*")
+        .where("NOT denied")
+        .drop("denied")
         .distinct()
     )
 
 
 def _tagged(texts: DataFrame) -> DataFrame:
-    """The families that tags name."""
-    name = F.col("name")
+    """The licences that tags name, joined by AND or OR; exceptions (WITH) don't change them."""
+    name = "[A-Za-z0-9.+:-]*[A-Za-z0-9+]"
+    joined = rf"^[\s(]*({name}(?:[\s)]+(?:AND|OR|WITH)[\s(]+{name})*)"
+    named = F.regexp_extract(F.substring_index("line", TAG, -1), joined, 1)
+    named = F.regexp_replace(named, rf"[\s)]+WITH[\s(]+{name}", "")
     family = F.coalesce(*(
-        F.when(name.startswith(begin) if begin.endswith("-") else name == begin, F.lit(TAGS[begin]))
-        for begin in sorted(TAGS, key=len, reverse=True)
-    ))
+        F.when(F.lower("name").rlike(f"^(?:{pattern})$"), F.lit(known)) for known, pattern in IDENTIFIERS.items()
+    ), F.col("name"))
     return (
         texts.where(F.contains("text", F.lit(TAG)))
         .select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
         .where(F.contains("line", F.lit(TAG)))
-        .select("doc_id", "paragraph", F.explode(F.split(F.lower(F.substring_index("line", TAG, -1)), "[^a-z0-9.+-]+")).alias("name"))
+        .select("doc_id", "paragraph", F.explode(F.split(named, r"[\s)]+(?:AND|OR)[\s(]+")).alias("name"))
+        .where("name != ''")
         .select("doc_id", "paragraph", family.alias("family"), F.lit(1.0).alias("score"))
-        .where("family IS NOT NULL")
         .distinct()
     )
 

@@ -57,3 +57,42 @@ def test_standard_headers_are_found_over_line_breaks(spark):
     found = {(r.doc_id, r.family, r.paragraph) for r in license_notices(documents, train_on(documents)).collect()}
     expected = {(k, family, line) for k, (family, line, _) in enumerate(STANDARD)}
     assert found == expected | {(len(STANDARD), "GPL", 0), (len(STANDARD), "BSD", 0)}
+
+
+def test_licences_are_not_taken_for_their_neighbours(spark, no_documents):
+    cases = {
+        "SPDX-License-Identifier: CC-BY-ND-4.0": {"CC BY-ND"},
+        "SPDX-License-Identifier: CC-BY-NC-SA-4.0": {"CC BY-NC-SA"},
+        "SPDX-License-Identifier: ISC": {"ISC"},
+        "SPDX-License-Identifier: MIT-0": {"MIT-0"},
+        "<!-- SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0 -->": {"GPL"},
+        "SPDX-License-Identifier: (EPL-2.0 OR Apache-2.0) and more words": {"EPL-2.0", "Apache"},
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": {"CC BY-ND"},
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International Public License": {"CC BY-NC-SA"},
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International Public License": {"CC BY-NC-ND"},
+        "This text is not released under the MIT license.": set(),
+        "This project is not licensed under the MIT license.": set(),
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.": {"ISC"},
+        # Licences that nothing was learned about.
+        "Licensed under the Eclipse Public License, Version 2.0.": set(),
+        "Licensed under the Educational Community License, Version 2.0.": set(),
+        "This project is licensed under the Zlib license.": set(),
+        "Released under the Artistic License.": set(),
+        "This Source Code Form is subject to the terms of the Sun Public License, v. 1.0.": set(),
+        "under the terms of the European Union Public License": set(),
+    }
+    rows = list(enumerate(cases))
+    documents = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    found = {k: set() for k, _ in rows}
+    for r in license_notices(documents, train_on(no_documents)).collect():
+        found[r.doc_id].add(r.family)
+    assert {text: found[k] for k, text in rows} == cases
+
+
+def test_no_rows_and_a_very_long_text(spark, no_documents):
+    model = train_on(no_documents)
+    assert license_notices(no_documents, model).count() == 0
+    text = "some words of code and license texts \n" * 30_000 + "Released under the MIT License."
+    documents = spark.createDataFrame([(1, text), (1, text), (1, "Released under the BSD License.")], "doc_id BIGINT, text STRING")
+    assert {(r.family, r.paragraph) for r in license_notices(documents, model).collect()} == {("MIT", 30_000), ("BSD", 0)}
