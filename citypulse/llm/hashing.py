@@ -62,3 +62,13 @@ def window_starts(first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray
 
 def window_hashes(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     return run_hashes(words, starts, starts + width, WORD_BASE)
+
+
+def sliding_least(values: np.ndarray, span: int) -> np.ndarray:
+    """The smallest of ``span`` values from each place on, as far as there are so many."""
+    reach = 1
+    while 2 * reach <= span:
+        values = np.minimum(values[: len(values) - reach], values[reach:])
+        reach *= 2
+    more = span - reach
+    return np.minimum(values[: len(values) - more], values[more:])

@@ -8,8 +8,14 @@ and those are cut out.
 How the counting is spread: each task hashes the windows of its own documents
 and keeps, of equal ones, those of the smallest document; the others are decided
 on the spot.  So a passage in a third of all documents leaves a task once.  The
-rest travels in packed blocks, dealt by hash to as many buckets as the size of
-the corpus asks for, and a bucket sends back the places that it finds repeated.
+rest travels in packed blocks, dealt to as many buckets as the size of the corpus
+asks for, and a bucket sends back the places that it finds repeated.
+
+Windows are dealt by their anchor, the smallest hash of half a window within them.
+Equal windows have the same one, and so do most neighbours, so what is repeated in a
+document comes back in a few rows for each passage, however many buckets there are.
+An anchor that very many passages share, such as a common phrase, would fill its
+bucket; the windows of such anchors, which are counted first, are dealt by their own hash.
 
 Null texts have no words, short texts no windows, and both stay as they are.
 Rows that share an id are one document to the counting, and each loses the places
@@ -25,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citypulse.llm.hashing import window_hashes, window_starts, word_hashes
+from citypulse.llm.hashing import mixed, sliding_least, window_hashes, window_starts, word_hashes
 from citypulse.llm.settled import identified, settled, text_bytes
 from citypulse.llm.texts import text_slices, word_bounds
 from citypulse.operators.joins import broadcast_if_small
@@ -35,6 +41,8 @@ WINDOW_WORDS = 50
 TASK_WINDOWS = 500_000
 #: Text behind the windows of one bucket; they take about 1.5 times as much memory.
 BUCKET_BYTES = 6 << 20
+#: Passages that may share an anchor; at least, and at most so many anchors may have more.
+SHARED_ANCHORS, COMMON_ANCHORS = 5_000, 1_000_000
 
 _BLOCK = "bucket INT, ids BINARY, counts BINARY, places BINARY, hashes BINARY"
 _BINARY = pa.binary()
@@ -57,12 +65,12 @@ def _not_first(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return found
 
 
-def _blocks(hashes, ids, places, buckets: int) -> Iterator[pa.RecordBatch]:
+def _blocks(hashes, ids, places, keys, buckets: int) -> Iterator[pa.RecordBatch]:
     """Windows of one task, packed for each bucket; those already found repeated go
-    along without a hash."""
+    to a bucket of their document, without a hash."""
     decided = _not_first(hashes, ids)
-    # The bucket comes from the highest bits; seven bytes of the hash travel.
-    bucket = ((hashes >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64) * 2 + decided
+    keys = mixed(np.where(decided, ids.view(np.uint64), keys))
+    bucket = ((keys >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64) * 2 + decided
     order = np.argsort(bucket, kind="stable")
     cuts = np.searchsorted(bucket[order], np.arange(2 * buckets + 1))
     rows = []
@@ -80,7 +88,35 @@ def _blocks(hashes, ids, places, buckets: int) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
-def _hash_windows(batches, width: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _anchors(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    gram = (width + 1) // 2
+    grams = window_hashes(words, np.arange(len(words) - gram + 1), gram)
+    return sliding_least(grams, width - gram + 1)[starts]
+
+
+def _anchor_counts(batches, width: int) -> Iterator[pa.RecordBatch]:
+    """How many passages have each anchor, a passage being neighbouring windows with one."""
+    for batch in batches:
+        for _, data, offsets in text_slices(batch.column("text")):
+            begins, ends, first = word_bounds(data, offsets)
+            starts, _ = window_starts(first, width)
+            if len(starts):
+                anchors = _anchors(word_hashes(data, begins, ends), starts, width)
+                new = np.append(True, (anchors[1:] != anchors[:-1]) | (starts[1:] != starts[:-1] + 1))
+                each, counts = np.unique(anchors[new], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(each.view(np.int64)), pa.array(counts)], ["anchor", "n"])
+
+
+def _common_anchors(texts: DataFrame, width: int) -> np.ndarray:
+    """The anchors that too many passages share, in order; at most ``COMMON_ANCHORS``."""
+    counts = texts.mapInArrow(lambda b: _anchor_counts(b, width), "anchor BIGINT, n BIGINT")
+    shared = settled(counts.groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") > SHARED_ANCHORS))
+    total = shared.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    common = shared.where(F.col("n") > total // COMMON_ANCHORS).select("anchor").toArrow().column(0)
+    return np.sort(common.to_numpy().view(np.uint64))
+
+
+def _hash_windows(batches, width: int, buckets: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     held, n = [], 0
     for batch in batches:
         doc_ids = batch.column("doc_id").to_numpy()
@@ -89,9 +125,11 @@ def _hash_windows(batches, width: int, buckets: int) -> Iterator[pa.RecordBatch]
             starts, counts = window_starts(first, width)
             if not len(starts):
                 continue
-            hashes = window_hashes(word_hashes(data, begins, ends), starts, width)
+            words = word_hashes(data, begins, ends)
+            hashes, anchors = window_hashes(words, starts, width), _anchors(words, starts, width)
+            keys = np.where(np.isin(anchors, common), hashes, anchors)
             places = (starts - np.repeat(first[:-1], counts)).astype(np.uint32)
-            held.append((hashes, np.repeat(doc_ids[row : row + len(counts)], counts), places))
+            held.append((hashes, np.repeat(doc_ids[row : row + len(counts)], counts), places, keys))
             n += len(starts)
             if n >= TASK_WINDOWS:
                 yield from _blocks(*map(np.concatenate, zip(*held, strict=True)), buckets)
@@ -152,7 +190,8 @@ def repeated_passages(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFr
     document already holds; documents without any have no row."""
     texts = identified(documents)
     buckets = 1 + text_bytes(texts) // BUCKET_BYTES
-    blocks = texts.mapInArrow(lambda b: _hash_windows(b, width, buckets), _BLOCK)
+    common = _common_anchors(texts, width)
+    blocks = texts.mapInArrow(lambda b: _hash_windows(b, width, buckets, common), _BLOCK)
     places = blocks.groupBy("bucket").applyInArrow(_find_repeated, "doc_id BIGINT, places BINARY")
     return (
         places.groupBy("doc_id")

@@ -4,11 +4,14 @@ import re
 
 import pytest
 
+from citypulse.llm import passages
 from citypulse.llm.passages import without_repeated_passages
 
 
-@pytest.mark.parametrize("width", [5, 50])
-def test_cuts_what_brute_force_finds(odd_documents, by_id, width):
+@pytest.mark.parametrize(("width", "shared"), [(5, 5_000), (50, 5_000), (5, 3), (50, 1)])
+def test_cuts_what_brute_force_finds(odd_documents, by_id, monkeypatch, width, shared):
+    monkeypatch.setattr(passages, "SHARED_ANCHORS", shared)  # above it, windows are dealt by their own hash
+    monkeypatch.setattr(passages, "BUCKET_BYTES", 20_000)
     words = {i: re.findall(r"[^\x20\x09-\x0D]+", text or "") for i, text in by_id.items()}
     first = {}
     for i in sorted(words):
