@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import types as T
 from py4j.protocol import Py4JJavaError
 
 from citypulse import schemas
@@ -63,3 +64,14 @@ def test_partitioned_round_trip_keeps_nulls_nan_and_text_dates(spark):
         assert got[0].zone_id is None and got[0].date is None
         assert math.isnan(got[1].avg_humidity) and got[1].date == "2025-03-10"
         assert got[2].zone_id == "z_002 "
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "json"])
+def test_empty_and_missing_partition_values_come_back(spark, tmp_path, fmt):
+    rows = [("", "2025-04-01", 1.0), (None, "2025-04-01", 2.0), ("Z", None, 3.0), ("Z", "", 4.0)]
+    schema = T.StructType.fromDDL("zone_id STRING, date STRING, avg_temp DOUBLE")
+    writers.write_partitioned(spark.createDataFrame(rows, schema), str(tmp_path / "out"), fmt)
+    back = writers.read_partitioned(spark, str(tmp_path / "out"), schema, fmt)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    counts = writers.partition_row_counts(spark, str(tmp_path / "out"), fmt).collect()
+    assert {(r.zone_id, r.date, r.row_count) for r in counts} == {(z, d, 1) for z, d, _ in rows}
