@@ -18,10 +18,12 @@ from citypulse import schemas
 from citypulse.functions import metrics as fm
 from citypulse.functions.stamps import stamp_hour
 from citypulse.operators import alerts as alert_ops
-from citypulse.operators import diagnostics, enrich, expectations, quality, replacements, rollups, weather_traffic
+from citypulse.operators import (
+    calibration, diagnostics, enrich, expectations, quality, replacements, rollups, weather_traffic, weekly,
+)
 from citypulse.operators.episodes import alert_episodes as merge_into_episodes
 from citypulse.operators.joins import row_count_at_most
-from citypulse.plans import batch_job, fact_cleaning, scratch
+from citypulse.plans import batch_job, fact_cleaning, registry_repair, scratch
 from citypulse.plans.tables import CityTables
 from citypulse.sources import readers, writers
 from citypulse.streaming import jobs as streaming
@@ -548,6 +550,18 @@ def zone_density_per_km2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather_traffic.zone_density_per_km2(*t.validated(), t.rules)
 
 
+def weekly_city_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic and weather of each week for the city, its districts and its zones."""
+    t = _tables(spark, tables_dir)
+    return weekly.weekly_city_report(*t.validated(), t.rules)
+
+
+def weather_sensor_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each weather sensor measures beside the others of its zone."""
+    t = _tables(spark, tables_dir)
+    return calibration.weather_sensor_calibration(t.sensors_valid, t.weather_valid, rules=t.rules)
+
+
 def replacement_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each sensor that is down, the nearest working one of its type."""
     return replacements.replacement_sensors(_tables(spark, tables_dir).sensors_valid)
@@ -577,3 +591,9 @@ def unexpected_slowdowns(
 def clean_fact_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both fact feeds split into clean and rejected facts; the written report on each fact."""
     return fact_cleaning.clean_fact_feeds(spark, _tables(spark, tables_dir), scratch.run_folder(spark, "cleaning"))
+
+
+def repair_sensor_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sensor registry with one mended row per sensor, written for the batch job and read back."""
+    path = os.path.join(scratch.run_folder(spark, "registry"), "sensors.json")
+    return registry_repair.repaired_registry(spark, _tables(spark, tables_dir), path)

@@ -434,6 +434,51 @@ SELECT zone_id, date, area_km2, readings, vehicles_total, readings / area_km2 AS
        vehicles_total / area_km2 AS vehicles_per_km2
 FROM d JOIN areas USING (zone_id)"""
 
+WEEKLY_CITY_REPORT = f"""WITH {_RAW},
+areas AS (
+  SELECT sensor_id, 'CITY' AS level, 'CITY' AS area FROM sv
+  UNION SELECT sensor_id, 'ZONE', zone_id FROM sv WHERE zone_id IS NOT NULL
+  UNION SELECT sensor_id, 'DISTRICT', trim(district, ' ') FROM sv JOIN zv USING (zone_id) WHERE district IS NOT NULL),
+f AS (
+  SELECT DISTINCT event_id AS id, sensor_id, date, vehicle_count, incident_type, avg_speed, NULL AS temperature FROM tv
+  UNION ALL SELECT DISTINCT reading_id, sensor_id, date, NULL, NULL, NULL, temperature FROM wv),
+weeks AS (
+  SELECT level, area, CAST(date_trunc('week', CAST(date AS DATE)) AS DATE) AS week,
+         CAST(coalesce(sum(vehicle_count), 0) AS BIGINT) AS vehicles_total,
+         count(*) FILTER (incident_type IN ('ACCIDENT', 'ROADWORK', 'JAM')) AS incidents,
+         avg(avg_speed) AS avg_speed, avg(temperature) AS avg_temp
+  FROM f JOIN areas USING (sensor_id) WHERE date IS NOT NULL GROUP BY ALL)
+SELECT n.level, n.area, strftime(n.week, '%Y-%m-%d') AS week_start, n.vehicles_total,
+       n.vehicles_total - b.vehicles_total AS vehicles_change, n.incidents, n.avg_speed, n.avg_temp
+FROM weeks n LEFT JOIN weeks b ON b.level = n.level AND b.area = n.area AND b.week = n.week - 7"""
+
+WEATHER_SENSOR_CALIBRATION = f"""WITH {_RAW}, {_PLACES},
+r AS (SELECT DISTINCT reading_id, sensor_id, event_ts, temperature, humidity FROM wv WHERE event_ts IS NOT NULL),
+h AS (SELECT sensor_id, zone_id, date_trunc('hour', event_ts) AS hour, avg(temperature) AS t, avg(humidity) AS h
+      FROM r JOIN places USING (sensor_id) GROUP BY ALL),
+c AS (SELECT a.sensor_id, a.zone_id, a.hour, any_value(a.t) AS t, any_value(a.h) AS h, median(b.t) AS others_t, median(b.h) AS others_h
+      FROM h a JOIN h b ON a.zone_id = b.zone_id AND a.hour = b.hour AND a.sensor_id <> b.sensor_id
+      GROUP BY ALL HAVING count(*) >= 2)
+SELECT sensor_id, zone_id, count(*) AS hours, avg(t) AS own_temperature, avg(others_t) AS others_temperature,
+       avg(h) AS own_humidity, avg(others_h) AS others_humidity
+FROM c GROUP BY ALL"""
+
+_CODE = "translate(trim({c}, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+_REGISTRY_COLUMNS = ("sensor_type", "zone_id", "installation_date", "latitude", "longitude", "status")
+REPAIRED_REGISTRY = f"""WITH
+m AS (SELECT sensor_id, sensor_type, {_CODE.format(c='zone_id')} AS zone_id, {_CODE.format(c='status')} AS status,
+             regexp_replace(installation_date, '^([0-9]{{4}})-([0-9]{{2}})-([0-9]{{2}})$', '\\1\\2\\3') AS installation_date,
+             latitude, longitude FROM sensors),
+u AS (SELECT sensor_id, sensor_type,
+             CASE WHEN zone_id IN (SELECT {_CODE.format(c='zone_id')} FROM city_zones WHERE zone_id IS NOT NULL) THEN zone_id END AS zone_id,
+             CASE WHEN {_INST.format(c='installation_date')} IS NOT NULL THEN installation_date END AS installation_date,
+             CASE WHEN latitude BETWEEN -90 AND 90 THEN latitude END AS latitude,
+             CASE WHEN longitude BETWEEN -180 AND 180 THEN longitude END AS longitude,
+             CASE WHEN status IN ('ACTIVE', 'MAINTENANCE', 'OFFLINE') THEN status END AS status FROM m)
+SELECT sensor_id, {", ".join(f"CASE WHEN count(DISTINCT {c}) = 1 THEN min({c}) END AS {c}" for c in _REGISTRY_COLUMNS)},
+       nullif(concat_ws(',', {", ".join(f"CASE WHEN count(DISTINCT {c}) <> 1 THEN '{c}' END" for c in _REGISTRY_COLUMNS)}), '') AS failed_columns
+FROM u GROUP BY sensor_id"""
+
 _TIMED = """
 fact_times AS (SELECT DISTINCT sensor_id, event_ts FROM (SELECT sensor_id, event_ts FROM wv UNION ALL SELECT sensor_id, event_ts FROM tv)
                WHERE event_ts IS NOT NULL AND sensor_id IN (SELECT sensor_id FROM sv))"""
@@ -530,6 +575,9 @@ BY_QUERY = {
     "alert_episodes": ALERT_EPISODES,
     "rain_impact_on_traffic": RAIN_IMPACT_ON_TRAFFIC,
     "zone_density_per_km2": ZONE_DENSITY_PER_KM2,
+    "weekly_city_report": WEEKLY_CITY_REPORT,
+    "weather_sensor_calibration": WEATHER_SENSOR_CALIBRATION,
+    "repair_sensor_registry": REPAIRED_REGISTRY,
     "stream_sensor_outages": SENSOR_OUTAGES,
     "stream_sensor_state": LAST_KNOWN_VALUES,
     "read_traffic_parquet": TRAFFIC_WITH_STAMPS,
