@@ -19,7 +19,7 @@ from citypulse.functions import metrics as fm
 from citypulse.functions.stamps import stamp_hour
 from citypulse.operators import alerts as alert_ops
 from citypulse.operators import (
-    calibration, diagnostics, enrich, expectations, incidents, quality, replacements, rollups, weather_traffic, weekly,
+    aftermath, calibration, diagnostics, enrich, expectations, incidents, quality, replacements, rollups, weather_traffic, weekly,
 )
 from citypulse.operators.episodes import alert_episodes as merge_into_episodes
 from citypulse.operators.joins import row_count_at_most
@@ -550,6 +550,12 @@ def zone_density_per_km2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather_traffic.zone_density_per_km2(*t.validated(), t.rules)
 
 
+def incident_aftermath(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speed in each zone around its incidents, beside what is usual at that hour."""
+    t = _tables(spark, tables_dir)
+    return aftermath.incident_aftermath(t.sensors_valid, t.traffic_valid, rules=t.rules)
+
+
 def merge_incident_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports of one accident, jam or road work from neighbouring sensors, as one incident."""
     t = _tables(spark, tables_dir)

@@ -434,6 +434,17 @@ SELECT zone_id, date, area_km2, readings, vehicles_total, readings / area_km2 AS
        vehicles_total / area_km2 AS vehicles_per_km2
 FROM d JOIN areas USING (zone_id)"""
 
+INCIDENT_AFTERMATH = f"""WITH {_RAW}, {_PLACES},
+e AS (SELECT DISTINCT event_id, zone_id, event_ts, incident_type, avg_speed FROM tv JOIN places USING (sensor_id) WHERE event_ts IS NOT NULL),
+u AS (SELECT *, avg(avg_speed) OVER (PARTITION BY zone_id, hour(event_ts)) AS usual FROM e),
+p AS (SELECT i.zone_id, i.incident_type, epoch(u.event_ts) - epoch(i.event_ts) AS later, u.avg_speed, u.usual
+      FROM e i JOIN u ON u.zone_id = i.zone_id AND u.event_id <> i.event_id
+       AND u.event_ts >= i.event_ts - INTERVAL 60 MINUTE AND u.event_ts < i.event_ts + INTERVAL 120 MINUTE
+      WHERE i.incident_type IN ('ACCIDENT', 'ROADWORK', 'JAM'))
+SELECT zone_id, incident_type, CAST(floor(later / 900) * 15 AS INT) AS minutes_from, count(*) AS pairs,
+       avg(avg_speed) AS avg_speed, avg(usual) AS usual_speed
+FROM p GROUP BY ALL"""
+
 WEEKLY_CITY_REPORT = f"""WITH {_RAW},
 areas AS (
   SELECT sensor_id, 'CITY' AS level, 'CITY' AS area FROM sv
@@ -575,6 +586,7 @@ BY_QUERY = {
     "alert_episodes": ALERT_EPISODES,
     "rain_impact_on_traffic": RAIN_IMPACT_ON_TRAFFIC,
     "zone_density_per_km2": ZONE_DENSITY_PER_KM2,
+    "incident_aftermath": INCIDENT_AFTERMATH,
     "weekly_city_report": WEEKLY_CITY_REPORT,
     "weather_sensor_calibration": WEATHER_SENSOR_CALIBRATION,
     "repair_sensor_registry": REPAIRED_REGISTRY,

@@ -1,4 +1,5 @@
-"""Merged incidents beside a comparison of all pairs of reports, on rows made up for the test."""
+"""Merged incidents beside a comparison of all pairs of reports, and their aftermath, on rows made up
+for the tests."""
 
 from __future__ import annotations
 
@@ -6,6 +7,7 @@ import datetime as dt
 import math
 import random
 
+from citypulse.operators.aftermath import incident_aftermath
 from citypulse.operators.incidents import merge_incident_reports
 from citypulse.sources.readers import with_event_time
 
@@ -64,3 +66,20 @@ def test_fifteen_minutes_still_link_and_no_rows_give_none(spark):
     events = with_event_time(spark.createDataFrame(rows, EVENTS))
     assert sorted((r.incident_id, r.reports) for r in merge_incident_reports(sensors, events).collect()) == [("1", 2), ("3", 1)]
     assert merge_incident_reports(sensors, events.limit(0)).count() == 0
+
+
+def test_aftermath_counts_quarters_from_the_incident(spark):
+    sensors = spark.createDataFrame([("a", "Z"), ("a", "Z"), ("b", "Z"), ("c", "Y")], "sensor_id STRING, zone_id STRING")
+    rows = [
+        ("0", "a", "20250401110710", 10.0, None),  # a second too early
+        ("1", "a", "20250401110711", 20.0, None),
+        ("2", "b", "20250401120711", 30.0, "JAM"), ("2", "b", "20250401120711", 30.0, "JAM"),
+        ("3", "a", "20250401120711", 50.0, "jam"),
+        ("4", "a", "20250401122210", 70.0, None), ("5", "a", "20250401122211", 80.0, None),
+        ("6", "b", "20250401140710", 40.0, None), ("7", "b", "20250401140711", 90.0, None),
+        ("8", "c", "20250401120711", 99.0, None),
+    ]
+    events = with_event_time(spark.createDataFrame(rows, "event_id STRING, sensor_id STRING, timestamp STRING, avg_speed DOUBLE, incident_type STRING"))
+    assert sorted(tuple(r) for r in incident_aftermath(sensors, events).collect()) == [
+        ("Z", "JAM", -60, 1, 20.0, 15.0), ("Z", "JAM", 0, 2, 60.0, 57.5), ("Z", "JAM", 15, 1, 80.0, 57.5), ("Z", "JAM", 105, 1, 40.0, 65.0),
+    ]
