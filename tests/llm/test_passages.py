@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from citypulse.llm import passages
@@ -33,5 +35,23 @@ def test_cuts_what_brute_force_finds(odd_documents, by_id, monkeypatch, width, s
             assert found[i].text == by_id[i]
 
 
+def test_neighbouring_windows_travel_as_one_entry():
+    ids, places = np.repeat([3, 4], 500), np.tile(np.arange(500, dtype=np.uint32), 2)
+    hashes = np.random.default_rng(5).integers(0, 2**63, 1000).astype(np.uint64)
+    sent = passages._blocks(hashes, ids, places, np.zeros(1000, np.uint64), 7)
+    assert sent.num_rows == 1 and len(sent["counts"][0].as_py()) == 2 * 4
+    assert len(sent["hashes"][0].as_py()) == 1000 * 7
+
+
+def test_cuts_each_text_of_a_batch_by_its_own_spans():
+    texts = pa.array(["é b  c d ", None, "", "a b", "a b c", "x"])
+    spans = [[(0, 1), (2, 3)], [(0, 2)], None, [(1, 4)], [], None]
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+    own = pa.array([s and [{"start": a, "end": b} for a, b in s] for s in spans], kind)
+    expected = [(4, 2, "b  d "), (0, 0, None), (0, 0, ""), (2, 1, "a "), (3, 0, "a b c"), (1, 0, "x")]
+    assert [tuple(r.values()) for r in passages._cut_all(texts, own).to_pylist()] == expected
+    assert [tuple(r.values()) for r in passages._cut_all(texts[1:], own[1:]).to_pylist()] == expected[1:]
+
+
 def test_no_rows(no_documents):
     assert without_repeated_passages(no_documents).count() == 0
