@@ -86,8 +86,12 @@ def sensors_without_zone(
 
 
 def _claimed(facts: DataFrame, sensors_valid: DataFrame) -> DataFrame:
-    """Facts of a valid sensor; repeated registry rows multiply nothing."""
-    return facts.join(_ids(sensors_valid), "sensor_id", "left_semi")
+    """Facts of a valid sensor, or sums of them; repeated registry rows multiply nothing.
+
+    Sum up first where that is possible: the join brings all rows of a sensor to one task.
+    An inner join, since Spark would move a semi join below the sums.
+    """
+    return facts.join(_ids(sensors_valid), "sensor_id")
 
 
 def sensor_day_counts(
@@ -104,13 +108,13 @@ def sensor_day_counts(
             F.lit(None).cast("double").alias("temperature"), "vehicle_count",
         )
     )
-    dated = _claimed(facts.where(F.col("date").isNotNull()), sensors_valid)
-    return dated.groupBy("sensor_id", "date").agg(
+    days = facts.where(F.col("date").isNotNull()).groupBy("sensor_id", "date").agg(
         F.sum("is_reading").cast("long").alias("readings"),
         F.sum(1 - F.col("is_reading")).cast("long").alias("events"),
         F.avg("temperature").alias("avg_temp"),
         F.coalesce(F.sum("vehicle_count"), F.lit(0)).cast("long").alias("vehicles_total"),
     )
+    return _claimed(days, sensors_valid)
 
 
 def fanout_sensor_days(
@@ -235,14 +239,12 @@ def sensor_uptime_daily(sensors_valid: DataFrame, weather_valid: DataFrame) -> D
     distinct count is planned as a (sensor, day, minute) aggregate, so a sensor
     reporting every minute is spread over many tasks.
     """
-    minutes = _claimed(
-        weather_valid.where(F.col("event_ts").isNotNull()).select(
-            "sensor_id", "date", F.substring("timestamp", 9, 4).alias("minute")
-        ),
-        sensors_valid,
+    minutes = weather_valid.where(F.col("event_ts").isNotNull()).select(
+        "sensor_id", "date", F.substring("timestamp", 9, 4).alias("minute")
     )
-    return (
-        minutes.groupBy("sensor_id", "date")
-        .agg(F.count_distinct("minute").cast("long").alias("minutes_reported"))
-        .withColumn("uptime", F.col("minutes_reported") / F.lit(float(MINUTES_PER_DAY)))
+    days = minutes.groupBy("sensor_id", "date").agg(
+        F.count_distinct("minute").cast("long").alias("minutes_reported")
+    )
+    return _claimed(days, sensors_valid).withColumn(
+        "uptime", F.col("minutes_reported") / F.lit(float(MINUTES_PER_DAY))
     )
