@@ -154,17 +154,14 @@ def extreme_weather_sensor_days(
 ) -> DataFrame:
     """Sensor-days with at least one extreme reading (lenient stamp rule applies)."""
     parts = lenient_stamp_parts("timestamp")
-    flagged = _claimed(
-        weather_valid.where(F.col("date").isNotNull()).select(
-            "sensor_id",
-            "date",
-            F.when(
-                parts["usable"], weather_alert("temperature", "wind_speed", rules.features)
-            ).otherwise(0).alias("alert"),
-        ),
-        sensors_valid,
+    flagged = weather_valid.where(F.col("date").isNotNull()).select(
+        "sensor_id",
+        "date",
+        F.when(
+            parts["usable"], weather_alert("temperature", "wind_speed", rules.features)
+        ).otherwise(0).alias("alert"),
     )
-    return (
+    days = (
         flagged.groupBy("sensor_id", "date")
         .agg(
             F.sum("alert").cast("long").alias("alert_readings"),
@@ -172,6 +169,7 @@ def extreme_weather_sensor_days(
         )
         .where(F.col("alert_readings") > 0)
     )
+    return _claimed(days, sensors_valid)
 
 
 def repeated_fact_ids(weather_raw: DataFrame, traffic_raw: DataFrame) -> DataFrame:
