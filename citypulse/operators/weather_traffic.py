@@ -100,7 +100,7 @@ def zone_density_per_km2(
     """Daily readings and vehicles of each zone, in all and per km² of its area.
 
     A zone registered with several areas counts once, with the largest.  Facts are summed per
-    zone and day before their zone is looked up, repeated facts included.
+    sensor and day before their zone is looked up, repeated facts included.
     """
     areas = (
         zones_valid.where(~F.isnan("area_km2")).groupBy("zone_id").agg(F.max("area_km2").alias("area_km2"))
@@ -108,8 +108,10 @@ def zone_density_per_km2(
     facts = weather_valid.select("sensor_id", "date", F.lit(1).alias("reading"), F.lit(0).alias("vehicles")).union(
         traffic_valid.select("sensor_id", "date", F.lit(0), "vehicle_count")
     )
+    sums = F.sum("reading").alias("reading"), F.sum("vehicles").alias("vehicles")
+    days = facts.where(F.col("date").isNotNull()).groupBy("sensor_id", "date").agg(*sums)
     daily = (
-        in_zones(facts.where(F.col("date").isNotNull()), sensors_valid, rules)
+        in_zones(days, sensors_valid, rules)
         .groupBy("zone_id", "date")
         .agg(F.sum("reading").alias("readings"), F.sum("vehicles").alias("vehicles_total"))
     )

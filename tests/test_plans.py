@@ -8,6 +8,8 @@ import os
 import re
 import tempfile
 
+import pytest
+
 from citypulse import schemas
 from citypulse.plans import queries
 from citypulse.sources import writers
@@ -69,6 +71,16 @@ def test_daily_indicators_scan_each_feed_once(spark, tiny_dir):
     assert len([s for s in scans if "avg_speed" in s]) == 1
 
 
+@pytest.mark.parametrize(
+    "query", ["sensor_uptime_daily", "extreme_weather_sensor_days", "sensor_daily_summary", "zone_density_per_km2"]
+)
+def test_facts_are_summed_before_sensors_are_looked_up(spark, tiny_dir, query):
+    tree = plan_of(getattr(queries, query)(spark, tiny_dir)).split("\n\n")[0]
+    # From the result down to the scans: below the join with the sensors, facts are sums already.
+    facts = tree[tree.rindex("Join") :].split("BroadcastExchange")[0]
+    assert "HashAggregate" in facts and "Scan" in facts
+
+
 def test_a_rerun_replaces_all_partitions(spark, tmp_path):
     kind = "date STRING, zone_id STRING, n INT"
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
