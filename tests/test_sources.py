@@ -75,3 +75,10 @@ def test_empty_and_missing_partition_values_come_back(spark, tmp_path, fmt):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
     counts = writers.partition_row_counts(spark, str(tmp_path / "out"), fmt).collect()
     assert {(r.zone_id, r.date, r.row_count) for r in counts} == {(z, d, 1) for z, d, _ in rows}
+
+
+def test_json_is_written_compressed(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("'2025-04-01' AS date", "'Z' AS zone_id", "id", "'a long text' AS name")
+    writers.write_partitioned(rows, str(tmp_path / "out"), "json")
+    files = list(tmp_path.rglob("part-*"))
+    assert files and sum(f.stat().st_size for f in files) < 10_000
