@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from citypulse.operators.joins import (
     broadcast_if_small,
     join_small_on_null_safe_key,
+    join_spread,
     left_join_keep_all,
     row_count_at_most,
 )
@@ -52,3 +53,14 @@ def test_latest_per_key_takes_the_newest_batch(spark):
         ((r.k or "", r.k2 or "", r.v) for r in latest_per_key(updates, ["k", "k2"]).collect())
     )
     assert got == [("", "", 7.0), ("a", "", 2.0), ("a", "x", 5.0)]
+
+
+def test_a_frequent_key_is_dealt_to_many_tasks(spark):
+    left = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "k STRING, x INT")
+    right = spark.range(3000).selectExpr("CASE WHEN id % 3 = 0 THEN 'a' WHEN id = 1 THEN 'b' END AS k", "id AS y")
+    joined = join_spread(left.hint("merge"), right, "k")
+    rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    expected = [("a", x, y) for y in range(0, 3000, 3) for x in (1, 2)] + [("b", 3, 1)]
+    assert sorted((r.k, r.x, r.y) for r in rows) == sorted(expected)
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "__part" in plan
