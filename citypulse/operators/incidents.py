@@ -1,10 +1,10 @@
 """Incidents that several sensors report, merged so that each counts once.
 
 Two reports belong together if they are near in time and place, directly or through others.
-Most of them need no comparison: what one sensor reports without a pause is one run, and so are
-runs of sensors at the same place that follow without a pause.  Two runs are near in time exactly
-if the pause between them is short enough, so only runs of neighbouring places are compared,
-never single reports.
+Time is cut into stretches as long as the greatest pause, and space into cells as wide as the
+greatest distance: reports of one cell and stretch belong together without any comparison.  Only
+places of neighbouring cells that report in the same or the next stretch are compared, so the
+work grows with the reports and not with the pairs of places in a densely equipped city.
 """
 
 from __future__ import annotations
@@ -20,38 +20,62 @@ from citypulse.plans.scratch import shared_dir
 from citypulse.settings import DEFAULT_RULES, Rules
 
 PLACE = ["latitude", "longitude"]
-DAY_US = 86_400_000_000
+CELL = ["x", "y", "z"]
+#: Edge of the cubes in which neighbours are sought, in greatest distances.
+SEARCH_WIDTH = 4
 
 
-def neighbouring_places(places: DataFrame, max_km: float) -> DataFrame:
-    """Pairs of different places at most ``max_km`` apart: ``latitude``, ``longitude``, ``lat``, ``lon``.
-
-    Places are points in space, cut into cubes as long as the greatest distance, so neighbours
-    lie in the same cube or in adjoining ones, at the poles and the 180th meridian too.
-    """
-    side = 2 * math.sin(max_km / EARTH_RADIUS_KM / 2) * (1 + 1e-6)
+def _point() -> dict[str, Column]:
+    """A place as a point in space on a sphere of radius 1, so that neighbours are near at the poles
+    and the 180th meridian too."""
     lat, lon = F.radians("latitude"), F.radians("longitude")
-    point = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    cubes = places.select(*PLACE, *(F.floor(v / side).alias(c) for c, v in point.items()))
-    around = cubes.select(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "x", "y", "z")
-    for c in "xyz":
-        around = around.withColumn(c, F.explode(F.array(*(F.col(c) + k for k in (-1, 0, 1)))))
-    apart = distance_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))
-    other = (F.col("latitude") != F.col("lat")) | (F.col("longitude") != F.col("lon"))
-    return cubes.join(around, ["x", "y", "z"]).where(other & (apart <= max_km)).select(*PLACE, "lat", "lon")
+    return {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+
 
+def _runs(placed: DataFrame, pause_us: int) -> DataFrame:
+    """``run`` for each type, cell and stretch: the smallest report of those that follow without a pause.
+
+    A cell has one row for each stretch, however many reports it holds.
+    """
+    cell = ["incident_type", *CELL]
+    in_order = Window.partitionBy(*cell).orderBy("stretch")
+    pause = F.col("start_us") - F.lag("end_us").over(in_order)
+    return (
+        placed.groupBy(*cell, "stretch")
+        .agg(F.min("first_id").alias("first_id"), F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us"))
+        .withColumn("starts", F.coalesce((pause > pause_us).cast("int"), F.lit(1)))
+        .withColumn("nth", F.sum("starts").over(in_order))
+        .select(*cell, "stretch", F.min("first_id").over(Window.partitionBy(*cell, "nth")).alias("run"))
+    )
 
-def _runs(df: DataFrame, keys: list[str], pause_us: int) -> DataFrame:
-    """``df`` with ``run``, a number for rows of equal ``keys`` that follow within the pause.
-    A row lasts from ``start_us`` to ``end_us``."""
-    in_order = Window.partitionBy(*keys).orderBy("start_us", "end_us", "first_id")
-    so_far = F.max("end_us").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.coalesce((F.col("start_us") > so_far + pause_us).cast("int"), F.lit(1))
-    return df.withColumn("starts", starts).withColumn("run", F.sum("starts").over(in_order)).drop("starts")
 
+def neighbouring_runs(spots: DataFrame, max_km: float, chord: float, pause_us: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of different runs with reports at most ``max_km`` and ``pause_us`` apart.
 
-def _span() -> list[Column]:
-    return [F.min("first_id").alias("first_id"), F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us")]
+    ``spots`` have one row for each type, place and stretch.  Each is set beside those of the same
+    and the next stretch, in every cube that its neighbours can lie in.
+    """
+    width = SEARCH_WIDTH * chord
+    there = spots.select(
+        "incident_type", "stretch", *(F.floor(v / width).alias(c) for c, v in _point().items()),
+        F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), F.col("start_us").alias("start_b"),
+        F.col("stretch").alias("stretch_b"), F.col("run").alias("b"),
+    )
+    here = spots.select(
+        "incident_type", *PLACE, "end_us", F.col("run").alias("a"), F.col("stretch").alias("stretch_a"),
+        *(F.array_distinct(F.array(F.floor((v - chord) / width), F.floor((v + chord) / width))).alias(c) for c, v in _point().items()),
+    )
+    for c in CELL:
+        here = here.withColumn(c, F.explode(c))
+    here = here.withColumn("stretch", F.explode(F.array(F.col("stretch_a"), F.col("stretch_a") + 1)))
+    # Within one stretch, each pair is found from both sides.
+    once = F.when(F.col("stretch_a") == F.col("stretch_b"), F.col("a") < F.col("b")).otherwise(F.col("a") != F.col("b"))
+    apart = distance_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))
+    return (
+        here.join(there, ["incident_type", *CELL, "stretch"])
+        .where(once & (F.col("start_b") <= F.col("end_us") + pause_us) & (apart <= max_km))
+        .select("a", "b").distinct()
+    )
 
 
 def merge_incident_reports(
@@ -79,37 +103,26 @@ def merge_incident_reports(
         .join(places.select("sensor_id").distinct(), "sensor_id", "left_semi")
     )
     # Within a stretch as long as the pause, a sensor's reports always belong together.
-    by_sensor = ["sensor_id", "incident_type"]
-    stretches = reports.groupBy(*by_sensor, F.floor(F.col("at") / pause).alias("stretch")).agg(
+    spells = reports.groupBy("sensor_id", "incident_type", F.floor(F.col("at") / pause).alias("stretch")).agg(
         F.min("event_id").alias("first_id"), F.min("at").alias("start_us"), F.max("at").alias("end_us"),
         F.count(F.lit(1)).alias("reports"),
+    ).checkpoint()
+
+    chord = 2 * math.sin(max_km / EARTH_RADIUS_KM / 2)
+    # No two points of a cube are further apart than its diagonal.
+    cell = {c: F.floor(v / (chord * (1 - 1e-6) / math.sqrt(3))) for c, v in _point().items()}
+    placed = spells.join(places.withColumns(cell), "sensor_id")
+    placed = placed.join(_runs(placed, pause), ["incident_type", *CELL, "stretch"]).select(
+        "incident_type", *PLACE, "stretch", "first_id", "start_us", "end_us", "run"
+    ).checkpoint()
+    spots = placed.groupBy("incident_type", *PLACE, "stretch", "run").agg(
+        F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us")
     )
-    sensor_runs = _runs(stretches, by_sensor, pause).groupBy(*by_sensor, "run").agg(
-        *_span(), F.sum("reports").alias("reports")
-    ).drop("run").checkpoint()
-
-    by_place = ["incident_type", *PLACE]
-    placed = _runs(sensor_runs.join(places, "sensor_id"), by_place, pause).checkpoint()
-    place_runs = placed.groupBy(*by_place, "run").agg(*_span()).checkpoint()
-    same_place = placed.select(*by_place, "run", F.col("first_id").alias("a")).join(
-        place_runs.select(*by_place, "run", F.col("first_id").alias("b")), [*by_place, "run"]
-    ).select("a", "b")
-
-    days = F.sequence(F.floor(F.col("start_us") / DAY_US), F.floor((F.col("end_us") + pause) / DAY_US))
-    dated = place_runs.drop("run").withColumn("day", F.explode(days))
-    others = dated.select(
-        "incident_type", "day", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
-        F.col("first_id").alias("b"), F.col("start_us").alias("start_b"), F.col("end_us").alias("end_b"),
-    )
-    near = neighbouring_places(place_runs.select(*PLACE).distinct(), max_km)
-    near_in_time = (F.col("start_b") <= F.col("end_us") + pause) & (F.col("start_us") <= F.col("end_b") + pause)
-    next_to = (
-        dated.join(near, PLACE).join(others, ["incident_type", "day", "lat", "lon"]).where(near_in_time)
-        .select(F.col("first_id").alias("a"), "b")
-    )
-    components = connected_components(same_place.union(next_to)).withColumnRenamed("node", "first_id")
+    same_run = placed.where("first_id != run").select(F.col("first_id").alias("a"), F.col("run").alias("b"))
+    next_to = neighbouring_runs(spots, max_km, chord * (1 + 1e-6), pause)
+    components = connected_components(same_run.union(next_to)).withColumnRenamed("node", "first_id")
     return (
-        sensor_runs.join(components, "first_id", "left")
+        spells.join(components, "first_id", "left")
         .groupBy(F.coalesce("component", "first_id").alias("incident_id"), "incident_type")
         .agg(
             F.timestamp_micros(F.min("start_us")).alias("start_ts"),

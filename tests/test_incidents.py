@@ -8,7 +8,7 @@ import math
 import random
 
 from citypulse.operators.aftermath import incident_aftermath
-from citypulse.operators.incidents import merge_incident_reports
+from citypulse.operators.incidents import merge_incident_reports, neighbouring_runs
 from citypulse.sources.readers import with_event_time
 
 SENSORS = "sensor_id STRING, latitude DOUBLE, longitude DOUBLE"
@@ -68,6 +68,19 @@ def test_fifteen_minutes_still_link_and_no_rows_give_none(spark):
     assert merge_incident_reports(sensors, events.limit(0)).count() == 0
 
 
+def test_close_places_are_compared_only_if_they_report_at_about_the_same_time(spark, capsys):
+    # 400 places within a few metres; two of them report in adjoining stretches of time.
+    spots = spark.range(400).selectExpr(
+        "'JAM' AS incident_type", "48 + id * 1e-7 AS latitude", "2D AS longitude", "IF(id = 399, 1, id * 3) AS stretch",
+        "stretch * 100 AS start_us", "stretch * 100 AS end_us", "format_string('%03d', id) AS run",
+    )
+    found = neighbouring_runs(spots, 0.3, 0.3 / 6371, 100)
+    assert [tuple(r) for r in found.collect()] == [("000", "399")]
+    found.explain()
+    join = next(line for line in capsys.readouterr().out.splitlines() if "Join" in line)
+    assert "stretch" in join
+
+
 def test_aftermath_counts_quarters_from_the_incident(spark):
     sensors = spark.createDataFrame([("a", "Z"), ("a", "Z"), ("b", "Z"), ("c", "Y")], "sensor_id STRING, zone_id STRING")
     rows = [
