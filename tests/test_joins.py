@@ -64,3 +64,13 @@ def test_a_frequent_key_is_dealt_to_many_tasks(spark):
     assert sorted((r.k, r.x, r.y) for r in rows) == sorted(expected)
     plan = joined._jdf.queryExecution().optimizedPlan().toString()
     assert "__part" in plan
+
+
+def test_facts_are_not_sorted_for_a_large_registry(spark, capsys):
+    left = spark.createDataFrame([("a", 1), ("b", 3)], "k STRING, x INT")
+    right = spark.range(5000).selectExpr("IF(id % 3 = 0, 'a', string(id)) AS k", "id AS y")
+    joined = join_spread(left, right, "k")
+    assert joined.count() == 1667
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
