@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citypulse.operators.joins import tasks_for
 from citypulse.operators.weather_traffic import in_zones
 from citypulse.settings import DEFAULT_RULES, Rules
 
@@ -37,18 +38,21 @@ def weather_sensor_calibration(
     Sensors are compared hour by hour, by their means of the hour, with the median of the
     zone's other sensors.  Hours in which fewer than ``min_others`` others report are left
     out.  A reading delivered repeatedly counts once.  Readings are reduced to one row per
-    sensor and hour before their zones are looked up.
+    sensor and hour before their zones are looked up.  Hardly any reading repeats, so readings are
+    dealt to tasks of even size before repeats are sought, and not sorted where they are read.
     """
+    timed = weather_valid.where(F.col("event_ts").isNotNull())
+    tasks = tasks_for(timed, timed.count())
     hours = (
-        weather_valid.where(F.col("event_ts").isNotNull())
-        .select("reading_id", "sensor_id", F.substring("timestamp", 1, 10).alias("hour"), *MEASURES)
+        timed.select("reading_id", "sensor_id", F.substring("timestamp", 1, 10).alias("hour"), *MEASURES)
+        .repartition(tasks, "reading_id")
         .dropDuplicates(["reading_id"])
         .groupBy("sensor_id", "hour")
         .agg(*(F.avg(m).alias(m) for m in MEASURES))
     )
     group = ["zone_id", "hour"]
     reporting = F.count(F.lit(1)).over(Window.partitionBy(*group))
-    compared = in_zones(hours, sensors_valid, rules).withColumn("reporting", reporting)
+    compared = in_zones(hours, sensors_valid, rules).repartition(tasks, *group).withColumn("reporting", reporting)
     compared = compared.where(F.col("reporting") > min_others)
     for measure in MEASURES:
         compared = with_median_of_others(compared, measure, group)

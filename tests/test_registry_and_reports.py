@@ -69,7 +69,7 @@ def test_median_leaves_the_row_itself_out(spark):
 READING = "reading_id STRING, sensor_id STRING, timestamp STRING, temperature DOUBLE, humidity DOUBLE"
 
 
-def test_sensors_are_compared_in_hours_with_two_others(spark):
+def test_sensors_are_compared_in_hours_with_two_others(spark, capsys):
     sensors = spark.createDataFrame([("a", "Z"), ("a", "Z"), ("b", "Z"), ("c", "Z"), ("c", None)], "sensor_id STRING, zone_id STRING")
     rows = [
         ("1", "a", "20250401100000", 10.0, 50.0), ("1", "a", "20250401100000", 10.0, 50.0), ("2", "a", "20250401105959", 20.0, 70.0),
@@ -77,6 +77,9 @@ def test_sensors_are_compared_in_hours_with_two_others(spark):
         ("5", "a", "20250401110000", 99.0, 1.0), ("6", "b", "20250401110000", 12.0, 40.0), ("7", "c", "soon", 12.0, 40.0),
     ]
     readings = with_event_time(spark.createDataFrame(rows, READING))
+    # Readings are dealt out before repeats are sought among them.
+    weather_sensor_calibration(sensors, readings).explain()
+    assert "hashpartitioning(reading_id" in (plan := capsys.readouterr().out) and "REPARTITION_BY_NUM" in plan
     assert {tuple(r) for r in weather_sensor_calibration(sensors, readings).collect()} == {
         ("a", "Z", 1, 15.0, 13.0, 60.0, 42.0), ("b", "Z", 1, 12.0, 14.5, 40.0, 52.0), ("c", "Z", 1, 14.0, 13.5, 44.0, 50.0),
     }
