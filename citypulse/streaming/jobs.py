@@ -95,11 +95,11 @@ def enriched_fact_stream(
     """Each valid fact joined to the static zoned sensor rows, with the reading features.
 
     A stream-static inner join: the registry side is broadcast when a bounded
-    count proves it small, so the stream is never shuffled.
+    count proves it small, so the stream is never shuffled.  A larger registry is dealt to the
+    tasks as hash tables, which facts pass unsorted: a busy sensor takes no more memory than any other.
     """
-    sensor_zones = broadcast_if_small(
-        enrich.join_sensor_zones(sensors_valid, zones_valid, rules), rules.joins.broadcast_max_rows
-    )
+    registry = enrich.join_sensor_zones(sensors_valid, zones_valid, rules).hint("shuffle_hash")
+    sensor_zones = broadcast_if_small(registry, rules.joins.broadcast_max_rows)
     joined = facts.join(sensor_zones, "sensor_id", "inner")
     return enrich.with_metrics(joined, rules)
 
