@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from citypulse import schemas
 from citypulse.operators import alerts, enrich, rollups
 from citypulse.plans.tables import CityTables
+from citypulse.settings import JoinSettings, Rules
 from citypulse.streaming import jobs
 from tests.oracle import assert_rows_match, rows_of_spark
 
@@ -165,3 +166,13 @@ def test_alert_windows_drop_rows_that_come_too_late(spark, tmp_path):
         "2025-03-02 12:00:00", "2025-03-02 12:30:00", "2025-03-02 13:00:00"
     ]
     assert all(r.alerts == 1 for r in found)
+
+
+def test_large_registry_is_joined_without_sorting_facts(spark, odd_dir, capsys):
+    t = CityTables.from_parquet_dir(spark, odd_dir)
+    facts = jobs.valid_fact_stream(t.weather, t.traffic)
+    rules = Rules(joins=JoinSettings(broadcast_max_rows=0))
+    large = jobs.enriched_fact_stream(facts, t.sensors_valid, t.zones_valid, rules)
+    assert large.count() == jobs.enriched_fact_stream(facts, t.sensors_valid, t.zones_valid).count()
+    large.explain()
+    assert "ShuffledHashJoin [sensor_id" in capsys.readouterr().out
