@@ -416,11 +416,17 @@ def write_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- streaming -------------------------------------------------------------
 
 
-def _stream_inputs(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None):
+#: Facts that are written by day are sorted in memory first, so a backlog is taken in batches of this size.
+BATCH_BYTES = 512 * 1024**2
+
+
+def _stream_inputs(
+    spark: SparkSession, tables_dir: str, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+):
     t = _tables(spark, tables_dir)
     weather, traffic = (
         streaming.read_feed(
-            spark, os.path.join(tables_dir, f"{name}.parquet"), schemas.RAW_SCHEMAS[name], files_per_batch
+            spark, os.path.join(tables_dir, f"{name}.parquet"), schemas.RAW_SCHEMAS[name], files_per_batch, bytes_per_batch
         )
         for name in ("weather_readings", "traffic_events")
     )
@@ -432,9 +438,9 @@ def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
     return os.path.join(run, "out"), os.path.join(run, "checkpoint")
 
 
-def stream_valid_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_valid_facts(spark: SparkSession, tables_dir: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Both feeds ingested as streams: valid facts appended by date; the folder read back."""
-    t, weather, traffic = _stream_inputs(spark, tables_dir)
+    t, weather, traffic = _stream_inputs(spark, tables_dir, bytes_per_batch=bytes_per_batch)
     out, chk = _stream_folders(spark, "stream-valid-facts")
     streaming.run_available(streaming.stream_valid_facts(weather, traffic, out, chk, t.rules))
     return spark.read.schema(streaming.VALID_FACT_SCHEMA).parquet(out).select(

@@ -67,12 +67,21 @@ def feed_path(spark: SparkSession, path: str) -> str:
 
 
 def read_feed(
-    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A fact feed as a stream of Parquet files, oldest first, with the fixed schema."""
+    """A fact feed as a stream of Parquet files, oldest first, with the fixed schema.
+
+    A backlog is taken in batches of so many files or bytes at most, or else all at once.
+    """
     reader = spark.readStream.schema(schema).option("latestFirst", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return with_event_time(reader.parquet(feed_path(spark, path)))
 
 

@@ -176,3 +176,13 @@ def test_large_registry_is_joined_without_sorting_facts(spark, odd_dir, capsys):
     assert large.count() == jobs.enriched_fact_stream(facts, t.sensors_valid, t.zones_valid).count()
     large.explain()
     assert "ShuffledHashJoin [sensor_id" in capsys.readouterr().out
+
+
+def test_backlog_is_taken_in_batches_of_limited_size(spark, tmp_path):
+    folder = str(tmp_path / "feed")
+    spark.createDataFrame([(str(k),) for k in range(3)], "reading_id STRING").repartition(3, "reading_id").write.parquet(folder)
+    feed = jobs.read_feed(spark, folder, schemas.WEATHER, max_bytes_per_trigger=1)
+    files = len(spark.read.parquet(folder).inputFiles())
+    query = feed.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).start()
+    jobs.run_available(query)
+    assert files > 1 and len({p.batchId for p in query.recentProgress if p.numInputRows}) > 1
