@@ -7,7 +7,7 @@ characters) the way the city's enrichment always has.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citypulse.functions.stamps import lenient_stamp_parts
@@ -73,6 +73,32 @@ def weekday_name(day: Column | str) -> Column:
     return F.when(dow.isNotNull(), F.element_at(names, dow))
 
 
+def _features(
+    usable: Column, hour: Column, first_of_month: Column, day: Column,
+    temperature: Column | str, wind_speed: Column | str, rules: FeatureRules,
+) -> dict[str, Column]:
+    date = F.least(F.date_add(first_of_month, day - 1), F.last_day(first_of_month))
+    return {
+        "time_slot": F.when(usable, time_slot(hour, rules)).otherwise(rules.unknown),
+        "is_peak_hour": F.when(usable, is_peak_hour(hour, rules)).otherwise(0),
+        "weather_alert": F.when(
+            usable, weather_alert(temperature, wind_speed, rules)
+        ).otherwise(0),
+        "day_of_week": F.when(usable, weekday_name(date)).otherwise(rules.unknown),
+    }
+
+
+def _stamp_parts(stamp: Column | str) -> dict[str, Column]:
+    parts = lenient_stamp_parts(stamp)
+    usable = parts["usable"]
+    # A usable stamp has year 1-9999 and month 1-12, so the first of its month
+    # always exists; parts are blanked for other stamps so nothing can fail.
+    first_of_month = F.make_date(
+        F.when(usable, parts["year"]), F.when(usable, parts["month"]), F.lit(1)
+    )
+    return {"usable": usable, "hour": parts["hour"], "first_of_month": first_of_month, "day": parts["day"]}
+
+
 def sensor_metrics(
     stamp: Column | str,
     temperature: Column | str,
@@ -89,22 +115,18 @@ def sensor_metrics(
 
     Returns the four columns by name, ready for ``withColumns``.
     """
-    parts = lenient_stamp_parts(stamp)
-    usable = parts["usable"]
-    hour = parts["hour"]
-    # A usable stamp has year 1-9999 and month 1-12, so the first of its month
-    # always exists; parts are blanked for other stamps so nothing can fail.
-    first_of_month = F.make_date(
-        F.when(usable, parts["year"]), F.when(usable, parts["month"]), F.lit(1)
-    )
-    day = F.least(
-        F.date_add(first_of_month, parts["day"] - 1), F.last_day(first_of_month)
-    )
-    return {
-        "time_slot": F.when(usable, time_slot(hour, rules)).otherwise(rules.unknown),
-        "is_peak_hour": F.when(usable, is_peak_hour(hour, rules)).otherwise(0),
-        "weather_alert": F.when(
-            usable, weather_alert(temperature, wind_speed, rules)
-        ).otherwise(0),
-        "day_of_week": F.when(usable, weekday_name(day)).otherwise(rules.unknown),
-    }
+    return _features(**_stamp_parts(stamp), temperature=temperature, wind_speed=wind_speed, rules=rules)
+
+
+def with_sensor_metrics(
+    df: DataFrame, stamp: str, temperature: str, wind_speed: str, rules: FeatureRules = DEFAULT_RULES.features
+) -> DataFrame:
+    """``df`` with the columns of :func:`sensor_metrics`.
+
+    Every feature uses the parts of the stamp several times.  They are columns of their own first, so
+    each stamp is read once.
+    """
+    parts = {f"__{name}": c for name, c in _stamp_parts(stamp).items()}
+    read = {name.removeprefix("__"): F.col(name) for name in parts}
+    features = _features(**read, temperature=temperature, wind_speed=wind_speed, rules=rules)
+    return df.withColumns(parts).withColumns(features).drop(*parts)

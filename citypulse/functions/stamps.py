@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 STAMP_PATTERN = r"^(?!0000)[0-9]{12}[0-5][0-9]\z"
 DATE_TEXT_PATTERN = r"^[0-9]{8}\z"
 LENIENT_PREFIX_PATTERN = r"^[0-9]{10}"
+# Year from 0001, month 01-12, day 01-31 and any two digits.
+USABLE_PREFIX_PATTERN = r"^(?!0000)[0-9]{4}(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01])[0-9]{2}"
 
 
 def _col(c: Column | str) -> Column:
@@ -88,25 +90,18 @@ def lenient_stamp_parts(stamp: Column | str) -> dict[str, Column]:
 
     A stamp is usable when its first ten characters are ASCII digits, the year
     is at least 1, the month 1-12 and the day 1-31; later characters are
-    ignored.  Returns the parts (NULL for an unusable stamp) and ``usable``.
+    ignored.  Returns ``usable`` and the parts, which mean something only where it holds:
+    the pattern is the dear part of reading a stamp, so it is matched once and not for each part.
     """
     s = _col(stamp)
-    prefix = F.when(s.rlike(LENIENT_PREFIX_PATTERN), s)
-    year = _digits(prefix, 1, 4)
-    month = _digits(prefix, 5, 2)
-    day = _digits(prefix, 7, 2)
-    hour = _digits(prefix, 9, 2)
-    usable = (
-        prefix.isNotNull()
-        & (year >= 1)
-        & month.between(1, 12)
-        & day.between(1, 31)
-    )
+
+    def digits(start: int, length: int) -> Column:
+        return F.substring(s, start, length).try_cast("int")
+
     return {
-        "usable": F.coalesce(usable, F.lit(False)),
-        "year": year,
-        "month": month,
-        "day": day,
-        "hour": hour,
-        "prefix": prefix,
+        "usable": F.coalesce(s.rlike(USABLE_PREFIX_PATTERN), F.lit(False)),
+        "year": digits(1, 4),
+        "month": digits(5, 2),
+        "day": digits(7, 2),
+        "hour": digits(9, 2),
     }

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citypulse import schemas
-from citypulse.functions.metrics import sensor_metrics
+from citypulse.functions.metrics import with_sensor_metrics
 from citypulse.operators.joins import (
     broadcast_if_small,
     join_small_on_null_safe_key,
@@ -233,7 +233,7 @@ def zones_are_few(
 
 def with_metrics(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add time_slot, is_peak_hour, weather_alert and day_of_week from the reading."""
-    return df.withColumns(sensor_metrics("timestamp", "temperature", "wind_speed", rules.features))
+    return with_sensor_metrics(df, "timestamp", "temperature", "wind_speed", rules.features)
 
 
 def enrich_sensor_data(

@@ -144,8 +144,9 @@ def day_of_week(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four reading features under the lenient stamp rule."""
     t = _tables(spark, tables_dir)
-    metrics = fm.sensor_metrics("timestamp", "temperature", "wind_speed", t.rules.features)
-    return t.weather.select("reading_id", *[c.alias(n) for n, c in metrics.items()])
+    return enrich.with_metrics(t.weather, t.rules).select(
+        "reading_id", "time_slot", "is_peak_hour", "weather_alert", "day_of_week"
+    )
 
 
 # --- joins and enrichments -------------------------------------------------

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from citypulse import schemas
 from citypulse.functions import metrics, stamps
-from citypulse.operators import alerts, quality
+from citypulse.operators import alerts, enrich, quality
 
 NAN = math.nan
 
@@ -126,6 +126,18 @@ def test_sensor_metrics_and_dates(spark):
     assert [tuple(r) for r in out] == [c[3:] for c in METRIC_CASES]
 
 
+def test_metrics_of_a_table_read_each_stamp_once(spark):
+    df = spark.createDataFrame(
+        [c[:3] for c in METRIC_CASES], "timestamp string, temperature double, wind_speed double"
+    )
+    out = metrics.with_sensor_metrics(df, "timestamp", "temperature", "wind_speed")
+    assert [tuple(r)[3:] for r in out.collect()] == [c[3:7] for c in METRIC_CASES]
+    through_enrichment = enrich.with_metrics(df)
+    plan = through_enrichment._jdf.queryExecution().optimizedPlan().toString()
+    assert through_enrichment.columns == out.columns
+    assert plan.count("make_date") == 1
+
+
 def test_event_timestamp_is_wall_clock_read_as_utc(spark):
     df = spark.createDataFrame([("20250301123456",), ("20250301240000",)], "timestamp string")
     got = df.select(F.unix_seconds(stamps.parse_event_timestamp("timestamp"))).collect()
