@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def alert_episodes(alerts: DataFrame, max_gap_minutes: int = 60) -> DataFrame:
+def alert_episodes(alerts: DataFrame, max_gap_minutes: int = 60, tasks: int | None = None) -> DataFrame:
     """One row per episode of a sensor and alert type: ``start_ts``, ``end_ts`` and ``facts``.
 
     ``alerts`` are per-fact alerts (``generate_alerts`` over ``enrich_events``).  An alert that
@@ -16,16 +16,17 @@ def alert_episodes(alerts: DataFrame, max_gap_minutes: int = 60) -> DataFrame:
 
     Alerts within one stretch of the clock as long as the gap always belong together.  So they
     are first reduced to one row per stretch, and only these rows are put in order: a sensor
-    that sends a third of all facts is as little work as any other.
+    that sends a third of all facts is as little work as any other.  Each stretch is reduced by one of
+    ``tasks`` tasks; let their number grow with the alerts, and the memory of each does not.
     """
     gap = max_gap_minutes * 60
     stretch = F.floor(F.unix_micros("event_ts") / F.lit(gap * 1_000_000))
-    facts = (
-        alerts.where(F.col("event_ts").isNotNull())
-        .select("sensor_id", "alert_type", "event_ts", "reading_id", "event_id")
-        .distinct()
+    keys = ["sensor_id", "alert_type", "stretch"]
+    facts = alerts.where(F.col("event_ts").isNotNull()).select(
+        "sensor_id", "alert_type", stretch.alias("stretch"), "event_ts", "reading_id", "event_id"
     )
-    stretches = facts.groupBy("sensor_id", "alert_type", stretch.alias("stretch")).agg(
+    dealt = facts.repartition(tasks, *keys) if tasks else facts
+    stretches = dealt.distinct().groupBy(*keys).agg(
         F.min("event_ts").alias("start_ts"),
         F.max("event_ts").alias("end_ts"),
         F.count(F.lit(1)).alias("facts"),

@@ -22,7 +22,7 @@ from citypulse.operators import (
     aftermath, calibration, diagnostics, enrich, expectations, incidents, quality, replacements, rollups, weather_traffic, weekly,
 )
 from citypulse.operators.episodes import alert_episodes as merge_into_episodes
-from citypulse.operators.joins import row_count_at_most
+from citypulse.operators.joins import row_count_at_most, tasks_for
 from citypulse.plans import batch_job, fact_cleaning, registry_repair, scratch
 from citypulse.plans.tables import CityTables
 from citypulse.sources import readers, writers
@@ -257,7 +257,9 @@ def latest_alert_per_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-fact alerts of a sensor that follow within an hour, merged into episodes."""
-    return merge_into_episodes(_alerts_exact(_tables(spark, tables_dir)))
+    t = _tables(spark, tables_dir)
+    tasks = tasks_for(t.weather, t.weather.count() + t.traffic.count())
+    return merge_into_episodes(_alerts_exact(t), tasks=tasks)
 
 
 # --- daily indicators and profiles -----------------------------------------

@@ -34,6 +34,16 @@ def test_an_hour_still_joins_and_a_second_more_does_not(spark):
     }
 
 
+def test_alerts_are_dealt_once_to_the_tasks_asked_for(spark):
+    rows = [("s", "JAM", at(k), f"r{k % 50}", None) for k in range(0, 200, 2)]
+    alerts = spark.createDataFrame(rows, "sensor_id STRING, alert_type STRING, event_ts TIMESTAMP, reading_id STRING, event_id STRING")
+    episodes = alert_episodes(alerts, tasks=37)
+    assert [tuple(r) for r in episodes.collect()] == [("s", "JAM", at(0), at(198), 100)]
+    plan = episodes._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert "stretch" in dealt[-1] and ", 37)" in dealt[-1] and not any("reading_id" in line.split("ENSURE")[0] for line in dealt)
+
+
 @pytest.fixture(scope="module")
 def sensors(spark):
     rows = [("w", "Z"), ("w", "Z"), ("w2", "Z"), ("t", "Z"), ("t", "Y"), ("t", None)]
