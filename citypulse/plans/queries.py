@@ -419,7 +419,7 @@ def write_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- streaming -------------------------------------------------------------
 
 
-#: Facts that are written by day are sorted in memory first, so a backlog is taken in batches of this size.
+#: Facts are sorted by day or dealt to tasks by sensor in memory, so a backlog is taken in batches of this size.
 BATCH_BYTES = 512 * 1024**2
 
 
@@ -451,9 +451,9 @@ def stream_valid_facts(spark: SparkSession, tables_dir: str, bytes_per_batch: in
     )
 
 
-def stream_enrich_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_enrich_events(spark: SparkSession, tables_dir: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Arriving facts enriched with sensor, zone and time features; the output read back."""
-    t, weather, traffic = _stream_inputs(spark, tables_dir)
+    t, weather, traffic = _stream_inputs(spark, tables_dir, bytes_per_batch=bytes_per_batch)
     out, chk = _stream_folders(spark, "stream-enrich")
     streaming.run_available(
         streaming.stream_enrich_events(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from citypulse import schemas
 from citypulse.operators import alerts, enrich, rollups
+from citypulse.plans import queries
 from citypulse.plans.tables import CityTables
 from citypulse.settings import JoinSettings, Rules
 from citypulse.streaming import jobs
@@ -186,3 +187,16 @@ def test_backlog_is_taken_in_batches_of_limited_size(spark, tmp_path):
     query = feed.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).start()
     jobs.run_available(query)
     assert files > 1 and len({p.batchId for p in query.recentProgress if p.numInputRows}) > 1
+
+
+def test_a_backlog_is_enriched_in_batches(spark, tiny_dir, tmp_path, monkeypatch):
+    for name in ("sensors", "city_zones", "weather_readings", "traffic_events"):
+        table = spark.read.parquet(os.path.join(tiny_dir, f"{name}.parquet"))
+        table.repartition(2).write.parquet(str(tmp_path / f"{name}.parquet"))
+    folders = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    monkeypatch.setattr(queries, "_stream_folders", lambda *_: folders)
+    rows = queries.stream_enrich_events(spark, str(tmp_path), bytes_per_batch=1).count()
+    batches = [f for f in os.listdir(tmp_path / "checkpoint" / "commits") if f.isdigit()]
+    assert len(batches) >= 2
+    once = queries.enrich_events(spark, tiny_dir)
+    assert rows == once.where("reading_id IS NOT NULL OR event_id IS NOT NULL").count()
