@@ -15,6 +15,7 @@ from citypulse.plans.tables import CityTables
 from citypulse.settings import JoinSettings, Rules
 from citypulse.streaming import jobs
 from tests.oracle import assert_rows_match, rows_of_spark
+from tests.test_worked_example import SENSORS, TRAFFIC, WEATHER, ZONES
 
 PARTS = 3
 
@@ -189,14 +190,17 @@ def test_backlog_is_taken_in_batches_of_limited_size(spark, tmp_path):
     assert files > 1 and len({p.batchId for p in query.recentProgress if p.numInputRows}) > 1
 
 
-def test_a_backlog_is_enriched_in_batches(spark, tiny_dir, tmp_path, monkeypatch):
-    for name in ("sensors", "city_zones", "weather_readings", "traffic_events"):
-        table = spark.read.parquet(os.path.join(tiny_dir, f"{name}.parquet"))
-        table.repartition(2).write.parquet(str(tmp_path / f"{name}.parquet"))
+def test_a_backlog_is_enriched_in_batches(spark, tmp_path, monkeypatch):
+    feeds = {
+        "sensors": (SENSORS, schemas.SENSORS), "city_zones": (ZONES, schemas.ZONES),
+        "weather_readings": (WEATHER, schemas.WEATHER), "traffic_events": (TRAFFIC, schemas.TRAFFIC),
+    }
+    for name, (rows, schema) in feeds.items():
+        spark.createDataFrame(rows, schema).repartition(2).write.parquet(str(tmp_path / f"{name}.parquet"))
     folders = str(tmp_path / "out"), str(tmp_path / "checkpoint")
     monkeypatch.setattr(queries, "_stream_folders", lambda *_: folders)
-    rows = queries.stream_enrich_events(spark, str(tmp_path), bytes_per_batch=1).count()
+    found = queries.stream_enrich_events(spark, str(tmp_path), bytes_per_batch=1)
     batches = [f for f in os.listdir(tmp_path / "checkpoint" / "commits") if f.isdigit()]
     assert len(batches) >= 2
-    once = queries.enrich_events(spark, tiny_dir)
-    assert rows == once.where("reading_id IS NOT NULL OR event_id IS NOT NULL").count()
+    once = queries.enrich_events(spark, str(tmp_path)).where("reading_id IS NOT NULL OR event_id IS NOT NULL")
+    assert_rows_match(rows_of_spark(found), rows_of_spark(once.select(*found.columns)))
